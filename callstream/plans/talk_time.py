@@ -102,3 +102,8 @@ SUCCESS_DURATION_BY_CALLER_SQL = """
 SELECT call_out, CAST(sum(duration) AS BIGINT) AS total_duration
 FROM station_logs WHERE call_type = 'success' GROUP BY call_out
 """
+
+STORED_TALK_TIME_SQL = """
+SELECT call_out, CAST(sum(duration) AS BIGINT) AS total_duration
+FROM station_logs WHERE call_type = 'success' AND call_out IS NOT NULL GROUP BY call_out
+"""
