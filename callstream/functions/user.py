@@ -83,14 +83,16 @@ def flat_map_pandas(df: DataFrame, fn: Callable[[dict], Any], schema: T.StructTy
                     ) -> DataFrame:
     """One output row per item ``fn(row)`` yields (dicts or tuples), for logic
     that columns cannot express; rows travel in Arrow batches."""
+    out_schema = schema if isinstance(schema, T.StructType) else \
+        df.sparkSession.createDataFrame([], schema).schema
+    names = out_schema.fieldNames()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-        names = out_schema.fieldNames()
         for pdf in batches:
             out = [item for rec in pdf.to_dict("records") for item in fn(rec)]
             yield pd.DataFrame.from_records(out, columns=names)
 
-    return df.mapInPandas(run, schema)
+    return df.mapInPandas(run, out_schema)
 
 
 def _span(df: DataFrame, order: str) -> int:
