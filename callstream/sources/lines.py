@@ -83,10 +83,20 @@ def ascii_digits(text: Column) -> Column:
     return F.translate(text, NON_ASCII_DIGITS, ASCII_EQUIVALENTS)
 
 
+#: A number written in ASCII digits, and one written in decimal digits of any script.
+ASCII_NUMBER = r"\A[+-]?[0-9]+\z"
+ANY_SCRIPT_NUMBER = r"\A[+-]?\p{Nd}+\z"
+
+
 def parse_number(text: Column, kind: str) -> Column:
-    """The number a field holds, or null when it is not a number of ``kind``."""
-    digits = ascii_digits(text)
-    return F.when(digits.rlike(r"\A[+-]?[0-9]+\z"), digits.try_cast(_TYPES[kind]))
+    """The number a field holds, or null when it is not a number of ``kind``.
+
+    The common ASCII form is checked and cast directly; only a field in other
+    digits goes through the digit translation.
+    """
+    t = _TYPES[kind]
+    return (F.when(text.rlike(ASCII_NUMBER), text.try_cast(t))
+            .when(text.rlike(ANY_SCRIPT_NUMBER), ascii_digits(text).try_cast(t)))
 
 
 def field_count(value: Column) -> Column:
@@ -94,6 +104,14 @@ def field_count(value: Column) -> Column:
     return F.size(F.split(F.regexp_replace(value, r",+\z", ""), ",", -1))
 
 
+def has_fields(parts: Column, n: int) -> Column:
+    """Whether at least ``n`` fields remain once trailing empty fields are
+    dropped, i.e. some field at position ``n`` or later is not empty."""
+    later = F.exists(F.slice(parts, n, F.size(parts)), lambda x: x != F.lit(""))
+    return (F.size(parts) >= F.lit(n)) & (
+        (F.try_element_at(parts, F.lit(n)) != F.lit("")) | later)
+
+
 @dataclass(frozen=True)
 class Parsed:
     """Column expressions for a parsed line."""
@@ -113,7 +131,7 @@ def parse_columns(value: Column, layout: str, guard: bool = True) -> Parsed:
     parts = F.split(value, ",", -1)
     texts = [F.try_element_at(parts, F.lit(i + 1)) for i in range(len(spec))]
     numbers = {i: parse_number(texts[i], f.check) for i, f in enumerate(spec) if f.check}
-    enough = field_count(value) >= len(spec)
+    enough = has_fields(parts, len(spec))
     numbers_ok = F.lit(True)
     for n in numbers.values():
         numbers_ok = numbers_ok & n.isNotNull()
