@@ -41,3 +41,10 @@ def longest_call_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     best = windows.longest_call(ok, ["station_id"], order=("duration", "partition", "offset"))
     return best.select("station_id", "window_start", "window_end", "call_out", "call_in",
                        "duration", "call_time")
+
+
+def topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with a value that does not parse in the station-first layout,
+    with their coordinates, the decoded text and a reason (``fields`` when too
+    few fields remain, else ``number``), for review and replay."""
+    return topic.bad_messages(read_table(spark, data_dir, "topic_messages"))

@@ -91,3 +91,20 @@ def test_bad_messages_are_quarantined(spark, messages):
     bad = topic.bad_messages(msgs).count()
     good = topic.good_calls(msgs).count()
     assert bad + good == sum(1 for r in raw if r.value is not None)
+
+
+def test_topic_quarantine_lists_exactly_the_unparsable_messages(spark, messages):
+    data_dir, raw = messages
+    got = {(r.topic, r.partition, r.offset): (r.value, r.reason)
+           for r in jobs.topic_quarantine(spark, data_dir).collect()}
+    expected = {}
+    for r in raw:
+        if r.value is None:
+            continue
+        text = bytes(r.value).decode("utf-8", "replace")
+        if py_parse_station_first(text) is None:
+            fields = text.split(",")
+            while fields and fields[-1] == "":
+                fields.pop()
+            expected[(r.topic, r.partition, r.offset)] = (text, "fields" if len(fields) < 7 else "number")
+    assert got == expected and expected
