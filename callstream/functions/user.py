@@ -12,7 +12,8 @@ it runs in the JVM, inside code generation, with filters pushed to the scan:
   and merged up the same tree, so the result does not depend on the split.
 
 Logic that only Python can express goes through the Arrow-batched pandas forms
-(``map_filter_key_pandas``, ``flat_map_pandas``, ``process_windows``).
+(``map_filter_key_pandas``, ``flat_map_pandas``) and Arrow batches
+(``process_windows``).
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -179,27 +181,39 @@ def accumulate(df: DataFrame, keys: list[str], acc: Accumulator, order: str = "s
     return out.select(*keys, acc.result(F.col("_v")).alias("_r")).select(*keys, "_r.*")
 
 
-ProcessFn = Callable[[tuple, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
+ProcessFn = Callable[[tuple, Iterator[Any]], Iterator[Any]]
 
 #: Output of the default window process: the key, the bounds and the count.
 COUNT_SCHEMA = "call_type string, window_start bigint, window_end bigint, calls bigint"
 
 
-def count_rows(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def count_rows(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Default window process: one row with the key, bounds and row count."""
-    n = sum(len(b) for b in batches)
-    yield pd.DataFrame([[*key, n]], columns=["call_type", "window_start", "window_end", "calls"])
+    n = sum(b.num_rows for b in batches)
+    names = ["call_type", "window_start", "window_end", "calls"]
+    yield pa.RecordBatch.from_pylist([dict(zip(names, [*key, n]))])
 
 
 def process_windows(rows: DataFrame, keys: list[str], fn: ProcessFn | None = None,
-                    schema: T.StructType | str | None = None) -> DataFrame:
-    """Run ``fn(key, batches)`` once per key and window, where ``batches``
-    streams the window's rows as pandas DataFrames (Arrow batches), so a large
-    window is never held whole; ``fn`` yields any number of output frames."""
+                    schema: T.StructType | str | None = None, batch_format: str = "arrow"
+                    ) -> DataFrame:
+    """Run ``fn(key, batches)`` once per key and window.  ``batches`` streams the
+    window's rows - as Arrow record batches, or pandas DataFrames with
+    ``batch_format="pandas"`` - so a large window is never held whole; ``fn``
+    yields any number of output batches of ``schema``.  Arrow batches skip the
+    per-group pandas conversion, which dominates when windows are small."""
     fn = fn or count_rows
     schema = schema or COUNT_SCHEMA
+    grouped = rows.groupBy(*keys)
+    if batch_format == "pandas":
+        def run_pandas(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            yield from fn(tuple(k.item() if hasattr(k, "item") else k for k in key), batches)
+
+        return grouped.applyInPandas(run_pandas, schema)
 
-    def run(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from fn(tuple(k.item() if hasattr(k, "item") else k for k in key), batches)
+    def run_arrow(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for out in fn(tuple(k.as_py() for k in key), batches):
+            yield out if isinstance(out, pa.RecordBatch) else pa.RecordBatch.from_pandas(
+                out, preserve_index=False)
 
-    return rows.groupBy(*keys).applyInPandas(run, schema)
+    return grouped.applyInArrow(run_arrow, schema)
