@@ -75,3 +75,46 @@ def word_count_to_hash(spark: SparkSession, data_dir: str, store=None,
     jobs.start_foreach_batch(counts, hash_upserter(store, hash_name, "word", "count"),
                              f"{run}/checkpoint")
     return store.entries(spark, hash_name)
+
+
+# --- stream runners over stored feeds, not registered as jobs ---------------------
+
+def run_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str, feed: str = "station_lines",
+                      layout: str = "full", mode: str = "lenient",
+                      max_files_per_trigger: int | None = None) -> None:
+    """Stream a raw line feed into a typed call table (``out_dir/calls``) and a
+    quarantine of bad lines (``out_dir/quarantine``), one folder per batch, with
+    the checkpoint in ``out_dir/checkpoint``."""
+    text = read_table_stream(spark, data_dir, feed, max_files_per_trigger)
+    jobs.start_foreach_batch(
+        text, jobs.ingest_batch_writer(f"{out_dir}/calls", f"{out_dir}/quarantine", layout, mode),
+        f"{out_dir}/checkpoint", mode="append")
+
+
+def run_outcome_count_stream(spark: SparkSession, data_dir: str, out_dir: str, size: str,
+                             slide: str | None = None, event_time: bool = False) -> None:
+    """Stream the short-layout feed into per-outcome window counts in
+    ``out_dir/counts``, appended as windows close: by arrival time, or by event
+    time with the 3 s watermark when ``event_time`` is set."""
+    from callstream.sources import lines
+
+    text = read_table_stream(spark, data_dir, "short_lines")
+    calls = lines.good_lines(text, "short", keep=("seq", "arrival_ts"))
+    if event_time:
+        calls, time_col, delay = calls.withColumn("event_ts", F.timestamp_millis("call_time")), \
+            "event_ts", jobs.DELAY
+    else:
+        time_col, delay = "arrival_ts", "0 seconds"
+    counts = jobs.outcome_count_stream(calls, time_col, size, slide, delay)
+    jobs.start_to_folder(counts, f"{out_dir}/counts", f"{out_dir}/checkpoint")
+
+
+def run_topic_calls_stream(spark: SparkSession, messages: DataFrame, out_dir: str,
+                           view: str = "topic_calls") -> DataFrame:
+    """Stream topic messages into a typed call table and a quarantine, per batch,
+    and register the parsed stream as ``view``; returns the parsed stream."""
+    calls = jobs.calls_table_stream(messages, view)
+    jobs.start_foreach_batch(messages, jobs.topic_calls_writer(f"{out_dir}/calls",
+                                                               f"{out_dir}/quarantine"),
+                             f"{out_dir}/checkpoint", mode="append")
+    return calls

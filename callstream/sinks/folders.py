@@ -42,3 +42,9 @@ def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
     latest = (batches.groupBy(*keys)
               .agg(F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_l")))
     return latest.select(*keys, *[F.col("_l")[c].alias(c) for c in values])
+
+
+def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
+    """Write one text column as plain text files, one value per record (a value
+    holding newlines spans several lines)."""
+    df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)

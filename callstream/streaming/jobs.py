@@ -209,3 +209,29 @@ __all__ = [
     "talk_time_changelog_stream", "running_word_count_stream", "start_to_folder",
     "start_foreach_batch", "start_to_console", "ingest_batch_writer",
 ]
+
+
+def calls_table_stream(messages: DataFrame, view: str = "topic_calls") -> DataFrame:
+    """Parse a message stream in the station-first layout into typed calls and
+    register the continuously appended table as ``view``; tombstones and
+    messages that do not parse are left out (see ``topic_quarantine_writer``)."""
+    from callstream.sources.topic import good_calls
+
+    calls = good_calls(messages).select(
+        "topic", "partition", "offset", "station_id", "call_index", "call_out", "call_in",
+        "call_time", "call_type", "duration")
+    calls.createOrReplaceTempView(view)
+    return calls
+
+
+def topic_calls_writer(table_dir: str, quarantine_dir: str):
+    """A ``foreachBatch`` callback writing a batch of messages as typed calls
+    and its unparsable messages to quarantine, per batch id."""
+    from callstream.sinks.folders import write_batch
+    from callstream.sources.topic import bad_messages, good_calls
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(good_calls(df), table_dir, batch_id)
+        write_batch(bad_messages(df), quarantine_dir, batch_id)
+
+    return write
