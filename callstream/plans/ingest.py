@@ -48,7 +48,7 @@ def csv_positional_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ingested(parsed_with_text: DataFrame, table_dir: str, quarantine_dir: str,
-                   mode: str = "overwrite") -> None:
+                   mode: str = "errorifexists") -> None:
     """Write good lines as a typed Parquet table and bad lines to quarantine.
 
     ``parsed_with_text`` holds ``seq``, ``value``, ``ok`` and the typed fields.

@@ -1,10 +1,13 @@
 """Folder sinks whose writes can be repeated safely.
 
 A streaming ``foreachBatch`` callback may run again for the same batch after a
-failure.  Writing each batch to its own ``batch_id=N`` folder with overwrite
-makes the retry replace the first attempt instead of adding to it.  An
-update-mode stream written this way is a changelog of changed rows per batch;
-``latest_per_key`` folds it to the current value of every key (last write wins).
+failure.  Each batch goes to its own ``batch_id=N`` folder; Spark's commit
+protocol makes a folder's files visible only when the whole write succeeds and
+then marks it with ``_SUCCESS``, so a retry that finds the marker skips the
+write, and one that does not finds no visible files to add to.  Nothing is
+deleted.  An update-mode stream written this way is a changelog of changed rows
+per batch; ``latest_per_key`` folds it to the current value of every key (last
+write wins).
 """
 
 from __future__ import annotations
@@ -13,9 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a completed write left its success marker in ``folder``."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch to ``path/batch_id=<id>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+    """Write one micro-batch to ``path/batch_id=<id>`` unless an earlier attempt
+    of the same batch already completed."""
+    target = f"{path.rstrip('/')}/batch_id={int(batch_id)}"
+    if committed(df.sparkSession, target):
+        return
+    df.write.mode("append").format(fmt).save(target)
 
 
 def batch_writer(path: str, fmt: str = "parquet"):
@@ -44,7 +59,7 @@ def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col("_l")[c].alias(c) for c in values])
 
 
-def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
+def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Write one text column as plain text files, one value per record (a value
     holding newlines spans several lines)."""
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)

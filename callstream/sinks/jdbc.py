@@ -3,12 +3,12 @@
 Spark's JDBC writer appends from many tasks over many connections, so a retried
 batch would append its rows again.  ``append_once`` therefore:
 
-1. writes the batch to a staging table named after the batch (overwrite, so a
-   retry of this step replaces the earlier attempt), in parallel from the tasks;
+1. writes the batch to a staging table of its own (named after the batch and
+   this attempt), in parallel from the tasks;
 2. in one transaction on the Spark driver, copies the staging rows into the
    target and records the batch id in a ledger table - unless the ledger
    already holds the id, in which case nothing is copied;
-3. drops the staging table.
+3. drops the staging table it made.
 
 Connection details (URL, user, password, driver) are parameters; the driver jar
 of the database must be on the classpath.
@@ -16,6 +16,8 @@ of the database must be on the classpath.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,23 +25,24 @@ def _props(properties: dict | None) -> dict:
     return {k: str(v) for k, v in (properties or {}).items()}
 
 
-def stage_table(table: str, batch_id: int) -> str:
-    return f"{table}_stage_{int(batch_id)}"
+def stage_table(table: str, batch_id: int, attempt: str = "") -> str:
+    return f"{table}_stage_{int(batch_id)}{'_' + attempt if attempt else ''}"
 
 
 def ledger_table(table: str) -> str:
     return f"{table}_batches"
 
 
-def copy_statements(table: str, columns: list[str], batch_id: int) -> list[str]:
+def copy_statements(table: str, columns: list[str], batch_id: int, attempt: str = "") -> list[str]:
     """The statements of step 2, in order (the ledger is checked before them)."""
     cols = ", ".join(columns)
-    return [f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {stage_table(table, batch_id)}",
+    stage = stage_table(table, batch_id, attempt)
+    return [f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {stage}",
             f"INSERT INTO {ledger_table(table)} (batch_id) VALUES ({int(batch_id)})"]
 
 
 def _run_on_driver(spark: SparkSession, url: str, properties: dict, table: str,
-                   columns: list[str], batch_id: int) -> None:
+                   columns: list[str], batch_id: int, attempt: str) -> None:
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -58,10 +61,10 @@ def _run_on_driver(spark: SparkSession, url: str, properties: dict, table: str,
             f"SELECT COUNT(*) FROM {ledger_table(table)} WHERE batch_id = {int(batch_id)}")
         rs.next()
         if rs.getLong(1) == 0:
-            for sql in copy_statements(table, columns, batch_id):
+            for sql in copy_statements(table, columns, batch_id, attempt):
                 stmt.executeUpdate(sql)
         conn.commit()
-        stmt.executeUpdate(f"DROP TABLE {stage_table(table, batch_id)}")
+        stmt.executeUpdate(f"DROP TABLE {stage_table(table, batch_id, attempt)}")
         conn.commit()
     finally:
         conn.close()
@@ -72,9 +75,10 @@ def append_once(df: DataFrame, url: str, table: str, batch_id: int,
     """Append ``df`` to ``table`` so that repeating the call with the same
     ``batch_id`` adds nothing.  The target table must exist."""
     props = _props(properties)
-    (df.write.mode("overwrite").option("batchsize", str(batch_size))
-     .jdbc(url, stage_table(table, batch_id), properties=props))
-    _run_on_driver(df.sparkSession, url, props, table, df.columns, batch_id)
+    attempt = uuid.uuid4().hex[:8]
+    (df.write.mode("errorifexists").option("batchsize", str(batch_size))
+     .jdbc(url, stage_table(table, batch_id, attempt), properties=props))
+    _run_on_driver(df.sparkSession, url, props, table, df.columns, batch_id, attempt)
 
 
 def batch_appender(url: str, table: str, properties: dict | None = None):

@@ -17,14 +17,17 @@ from pyspark.sql import SparkSession
 def replay_feed(spark: SparkSession, feed_path: str, out_dir: str, files: int = 8,
                 order: str = "seq") -> str:
     """Write the feed at ``feed_path`` as ``files`` arrival-ordered files under
-    ``out_dir`` (written one after another); returns ``out_dir``."""
+    ``out_dir`` (written one after another; ``out_dir`` and ``out_dir + "_ranges"``
+    must not exist yet); returns ``out_dir``.  Choose ``files`` so that one range
+    fits one task."""
     staged = f"{out_dir.rstrip('/')}_ranges"
     (spark.read.parquet(feed_path)
      .repartitionByRange(files, order)
      .sortWithinPartitions(order)
-     .write.mode("overwrite").parquet(staged))
+     .write.mode("errorifexists").parquet(staged))
     # part-00000 holds the first range, part-00001 the next, and so on.
     parts = sorted(spark.read.parquet(staged).inputFiles(), key=lambda p: p.rsplit("/", 1)[-1])
-    for part in parts:
-        spark.read.parquet(part).coalesce(1).write.mode("append").parquet(out_dir)
+    for i, part in enumerate(parts):
+        (spark.read.parquet(part).coalesce(1).write
+         .mode("errorifexists" if i == 0 else "append").parquet(out_dir))
     return out_dir

@@ -5,7 +5,7 @@ from callstream.sinks.folders import latest_per_key, read_batches, write_batch
 from callstream.sinks.kv import FolderHash, hash_upserter
 
 
-def test_rewriting_a_batch_replaces_it(spark, tmp_path):
+def test_a_retried_batch_is_written_once(spark, tmp_path):
     path = str(tmp_path / "changes")
     df1 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
     write_batch(df1, path, 0)
@@ -28,7 +28,7 @@ def test_folder_hash_last_write_wins_and_skips_null_fields(spark, tmp_path):
 
 
 def test_jdbc_copy_is_guarded_by_the_batch_ledger():
-    stmts = jdbc.copy_statements("calls", ["call_index", "call_in"], 12)
+    stmts = jdbc.copy_statements("calls", ["call_index", "call_in"], 12, "a1")
     assert stmts[0] == ("INSERT INTO calls (call_index, call_in) "
-                        "SELECT call_index, call_in FROM calls_stage_12")
+                        "SELECT call_index, call_in FROM calls_stage_12_a1")
     assert stmts[1] == "INSERT INTO calls_batches (batch_id) VALUES (12)"
