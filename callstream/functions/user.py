@@ -187,11 +187,18 @@ ProcessFn = Callable[[tuple, Iterator[Any]], Iterator[Any]]
 COUNT_SCHEMA = "call_type string, window_start bigint, window_end bigint, calls bigint"
 
 
-def count_rows(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Default window process: one row with the key, bounds and row count."""
-    n = sum(b.num_rows for b in batches)
-    names = ["call_type", "window_start", "window_end", "calls"]
-    yield pa.RecordBatch.from_pylist([dict(zip(names, [*key, n]))])
+def count_rows(names: tuple[str, ...] = ("call_type", "window_start", "window_end", "calls")
+               ) -> ProcessFn:
+    """The default window process: one row with the key, the bounds and the row
+    count, under ``names``.  Built as a closure so that it travels to the
+    Python workers by value."""
+    out_names = list(names)
+
+    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = sum(b.num_rows for b in batches)
+        yield pa.RecordBatch.from_pylist([dict(zip(out_names, [*key, n]))])
+
+    return count
 
 
 def process_windows(rows: DataFrame, keys: list[str], fn: ProcessFn | None = None,
@@ -202,7 +209,7 @@ def process_windows(rows: DataFrame, keys: list[str], fn: ProcessFn | None = Non
     ``batch_format="pandas"`` - so a large window is never held whole; ``fn``
     yields any number of output batches of ``schema``.  Arrow batches skip the
     per-group pandas conversion, which dominates when windows are small."""
-    fn = fn or count_rows
+    fn = fn or count_rows()
     schema = schema or COUNT_SCHEMA
     grouped = rows.groupBy(*keys)
     if batch_format == "pandas":

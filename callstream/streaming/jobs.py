@@ -86,54 +86,66 @@ def word_count_stream(line_stream: DataFrame) -> DataFrame:
 CHANGELOG_SCHEMA = "seq long, is_add boolean, sid string, total_duration long"
 
 
-def _changelog_step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    seqs = pdf["seq"].to_numpy(dtype="int64")
-    dur = pdf["duration"].to_numpy(dtype="int64")
-    seen = state.exists
-    base = int(state.get[0]) if seen else 0
-    run = base + np.cumsum(dur)
-    prev = np.concatenate([[base], run[:-1]])
-    first = np.zeros(len(seqs), dtype=bool)
-    if not seen:
-        first[0] = True
-    pair = ~first & (dur != 0)
-    adds = first | pair
-    sid = key[0]
-    out = pd.concat([
-        pd.DataFrame({"seq": seqs[pair], "is_add": False, "sid": sid, "total_duration": prev[pair]}),
-        pd.DataFrame({"seq": seqs[adds], "is_add": True, "sid": sid, "total_duration": run[adds]}),
-    ], ignore_index=True).sort_values(["seq", "is_add"], kind="stable")
-    state.update((int(run[-1]),))
-    yield out
+def _changelog_step():
+    """Keyed-state step of the changelog stream, built as a closure so that it
+    travels to the Python workers by value."""
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        seqs = pdf["seq"].to_numpy(dtype="int64")
+        dur = pdf["duration"].to_numpy(dtype="int64")
+        seen = state.exists
+        base = int(state.get[0]) if seen else 0
+        run = base + np.cumsum(dur)
+        prev = np.concatenate([[base], run[:-1]])
+        first = np.zeros(len(seqs), dtype=bool)
+        if not seen:
+            first[0] = True
+        pair = ~first & (dur != 0)
+        adds = first | pair
+        sid = key[0]
+        out = pd.concat([
+            pd.DataFrame({"seq": seqs[pair], "is_add": False, "sid": sid,
+                          "total_duration": prev[pair]}),
+            pd.DataFrame({"seq": seqs[adds], "is_add": True, "sid": sid,
+                          "total_duration": run[adds]}),
+        ], ignore_index=True).sort_values(["seq", "is_add"], kind="stable")
+        state.update((int(run[-1]),))
+        yield out
+
+    return step
 
 
 def talk_time_changelog_stream(line_stream: DataFrame) -> DataFrame:
     """The per-record retract changelog of talk time per ``sid``, from the call
-    file in the ``sql`` layout; keyed state carries each total across batches."""
+    file in the ``sql`` layout; keyed state carries each total across batches.
+    A key's rows within one micro-batch are sorted together, so bound the batch
+    size (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``) for hot keys."""
     ok = (lines.good_lines(line_stream, "sql").where(F.col("flag") == F.lit("success"))
           .select("seq", "sid", "duration"))
     return ok.groupBy("sid").applyInPandasWithState(
-        _changelog_step, CHANGELOG_SCHEMA, "total long", "append", GroupStateTimeout.NoTimeout)
+        _changelog_step(), CHANGELOG_SCHEMA, "total long", "append", GroupStateTimeout.NoTimeout)
 
 
 RUNNING_COUNT_SCHEMA = "seq long, pos int, word string, count long"
 
 
-def _running_count_step(key: tuple, batches: Iterator[pd.DataFrame], state
-                        ) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
-    base = int(state.get[0]) if state.exists else 0
-    counts = base + np.arange(1, len(pdf) + 1, dtype="int64")
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "pos": pdf["pos"].to_numpy(),
-                        "word": key[0], "count": counts})
+def _running_count_step():
+    """Keyed-state step of the running word count, as a closure (see above)."""
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
+        base = int(state.get[0]) if state.exists else 0
+        counts = base + np.arange(1, len(pdf) + 1, dtype="int64")
+        state.update((int(counts[-1]),))
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "pos": pdf["pos"].to_numpy(),
+                            "word": key[0], "count": counts})
+
+    return step
 
 
 def running_word_count_stream(line_stream: DataFrame) -> DataFrame:
     """The count of each word so far at every occurrence; counts never expire."""
     return explode_words(line_stream).groupBy("word").applyInPandasWithState(
-        _running_count_step, RUNNING_COUNT_SCHEMA, "count long", "append",
+        _running_count_step(), RUNNING_COUNT_SCHEMA, "count long", "append",
         GroupStateTimeout.NoTimeout)
 
 
