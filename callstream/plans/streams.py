@@ -118,3 +118,19 @@ def run_topic_calls_stream(spark: SparkSession, messages: DataFrame, out_dir: st
                                                                f"{out_dir}/quarantine"),
                              f"{out_dir}/checkpoint", mode="append")
     return calls
+
+
+def run_topic_to_console(spark: SparkSession, messages: DataFrame, checkpoint: str,
+                         out_dir: str | None = None, available_now: bool = False):
+    """Show each message's value as text: on the console, or as text lines in
+    ``out_dir``.  The checkpoint keeps the last shown offsets, so a restart
+    resumes after them; where a first run starts is set when subscribing
+    (``latest`` by default)."""
+    from callstream.sources.topic import decode_messages
+
+    values = decode_messages(messages).select("value")
+    if out_dir is None:
+        return jobs.start_to_console(values, checkpoint, available_now=available_now,
+                                     wait=available_now)
+    return jobs.start_to_folder(values, out_dir, checkpoint, fmt="text",
+                                available_now=available_now, wait=available_now)

@@ -70,3 +70,25 @@ def test_generated_calls_are_repeatable(spark):
     row = a.where("seq = 12").first()
     assert row.call_index == 3 and row.station_id is None and row.duration is None
     assert len(row.call_out) == 11 and row.call_type == "success"
+
+
+def test_topic_values_as_text_lines_resume_after_restart(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    messages = read_table_stream(spark, data_dir, "topic_messages")
+    out, cp = str(tmp_path / "text"), str(tmp_path / "cp")
+    streams.run_topic_to_console(spark, messages, cp, out_dir=out, available_now=True)
+    streams.run_topic_to_console(spark, messages, cp, out_dir=out, available_now=True)
+    # one line per message; a tombstone (null value) is an empty line
+    shown = spark.read.text(out).count()
+    assert shown == topic.topic_to_console(spark, data_dir).count()
+
+
+def test_command_line_runner_writes_a_job(data_root, tmp_path, spark):
+    from callstream.__main__ import main
+    from callstream.plans import longest
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "report")
+    main(["run", "longest_call_report", "--data", data_dir, "--out", out])
+    # every report is two lines
+    assert spark.read.text(out).count() == 2 * longest.longest_call_report(spark, data_dir).count()
