@@ -63,8 +63,7 @@ def bucket_of(order_col: str, width: int) -> Column:
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
-                      inclusive: bool = True, bucket_width: int = BUCKET_WIDTH,
-                      fold_copies: dict[str, str] | None = None) -> DataFrame:
+                      inclusive: bool = True, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Add running aggregates over rows of the same key in ``order``.
 
     ``order[0]`` must be an integer column (the arrival number); later order
@@ -72,17 +71,9 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: li
     otherwise only strictly earlier rows do.  Rows with equal order values are
     taken in an arbitrary order, so the order columns should be unique per key.
     Key columns must not be null.
-
-    ``fold_copies`` (column -> ``max``/``min``/``first``) first folds rows with
-    equal key and order values into one, inside the same shuffle.
     """
     b = "_bucket"
     rows = df.withColumn(b, bucket_of(order[0], bucket_width)).repartition(*keys, b)
-    if fold_copies:
-        folds = {"max": F.max, "min": F.min, "first": F.first}
-        rows = rows.groupBy(*keys, b, *order).agg(
-            *[folds[how](c).alias(c) for c, how in fold_copies.items()])
-        df = df.select(*keys, *order, *fold_copies)
     frame_end = Window.currentRow if inclusive else -1
     w = (Window.partitionBy(*keys, b).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, frame_end))
