@@ -14,8 +14,10 @@ _SQL_TYPES = {"int": "INTEGER", "long": "BIGINT", "str": "VARCHAR"}
 
 def _number(expr: str, kind: str) -> str:
     digits = f"translate({expr}, '{NON_ASCII_DIGITS}', '{ASCII_EQUIVALENTS}')"
-    return (f"CASE WHEN regexp_full_match({digits}, '[+-]?[0-9]+') "
-            f"THEN TRY_CAST({digits} AS {_SQL_TYPES[kind]}) END")
+    t = _SQL_TYPES[kind]
+    return (f"CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+') THEN TRY_CAST({expr} AS {t}) "
+            f"WHEN regexp_full_match({expr}, '[+-]?\\p{{Nd}}+') "
+            f"THEN TRY_CAST({digits} AS {t}) END")
 
 
 def parsed_lines(table: str, layout: str, keep: str = "seq") -> str:
