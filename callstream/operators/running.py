@@ -7,8 +7,9 @@ task.  Here the order column is cut into ranges of ``bucket_width`` values:
 
 1. rows are shuffled once by ``(key, bucket)`` and a window inside each bucket
    gives the running value within the bucket;
-2. the same shuffled rows are summarised per ``(key, bucket)`` - one row per
-   bucket, a table ``bucket_width`` times smaller than the data;
+2. the input is summarised per ``(key, bucket)`` with a partial aggregate on
+   each map task - one row per bucket, a table ``bucket_width`` times smaller
+   than the data;
 3. a running aggregate over that summary, per key in bucket order, gives the
    value carried in from earlier buckets;
 4. the two are combined after a join on ``(key, bucket)``.
@@ -73,13 +74,16 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: li
     Key columns must not be null.
     """
     b = "_bucket"
-    rows = df.withColumn(b, bucket_of(order[0], bucket_width)).repartition(*keys, b)
+    bucketed = df.withColumn(b, bucket_of(order[0], bucket_width))
+    rows = bucketed.repartition(*keys, b)
     frame_end = Window.currentRow if inclusive else -1
     w = (Window.partitionBy(*keys, b).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, frame_end))
     within = rows.select("*", *[_agg(r).over(w).alias(f"_in_{r.name}") for r in aggs])
 
-    summary = rows.groupBy(*keys, b).agg(*[_agg(r).alias(f"_b_{r.name}") for r in aggs])
+    # Summarised from the input, so each map task sends one partial row per
+    # (key, bucket) instead of every row.
+    summary = bucketed.groupBy(*keys, b).agg(*[_agg(r).alias(f"_b_{r.name}") for r in aggs])
     earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carried_aggs = []
     for r in aggs:
