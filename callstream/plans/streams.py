@@ -23,7 +23,7 @@ WORD_HASH = "word_count"
 TALK_TIME_HASH = "talk_time"
 
 
-def longest_call_per_station_stream(spark: SparkSession, data_dir: str, files: int = 8
+def longest_call_per_station_stream(spark: SparkSession, data_dir: str, files: int = 4
                                     ) -> DataFrame:
     """The flagship as a micro-batch stream: the line feed is replayed in
     ``files`` arrival-ordered batches, windows are appended to a Parquet folder
