@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 RowFn = Callable[[Column], Column]
 
 #: Default number of entries a tree level folds together.
-FANOUT = 1024
+FANOUT = 4096
 
 
 def _row(df: DataFrame) -> Column:
