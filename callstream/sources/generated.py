@@ -4,7 +4,7 @@ Calls are derived from a row number and a seed by integer arithmetic, so a
 retried task produces the same rows.  Each call has a counter cycling through
 1..``cycle``, a caller and a callee made of a fixed prefix and one digit, the
 current time (batch) or the generation time (stream) as event time, a fixed
-outcome, and no station or duration - the shape of the original generator.
+outcome, and no station or duration.
 """
 
 from __future__ import annotations
