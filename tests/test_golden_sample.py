@@ -6,6 +6,7 @@ import pytest
 
 from callstream.plans import counts, longest, talk_time
 
+# A made-up sample feed: phone numbers and times are invented for the test.
 T0 = 1590329000000
 # call_index, caller, station, time offset (ms), outcome, duration; callee is fixed
 SAMPLE = [

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from callstream.sources import lines
 
+# Call lines below are made up for the test; many are deliberately malformed.
 FULL_OK = "7,19581897854,17768041506,95984,1777852799510,success,5510"
 
 

@@ -49,6 +49,7 @@ def test_topic_stream_quarantines_bad_messages(spark, data_root, tmp_path):
 
 
 def test_call_file_with_declared_layout(spark, tmp_path):
+    # made-up call lines for the test, one deliberately malformed
     path = tmp_path / "calls.csv"
     path.write_text("1,611,411,7,1000,success,5\n2,612,411,8,2000,fail,0\nbad line\n")
     lenient = text.read_call_file(spark, str(path), "sql", mode="lenient", view="calls_csv")

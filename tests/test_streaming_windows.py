@@ -10,6 +10,7 @@ from callstream.sources import lines
 from callstream.streaming import jobs
 
 
+# Calls below are made up for the test: ok(t, d) succeeds at t ms for d ms.
 def ok(t, d):
     return ("success", t, d)
 
