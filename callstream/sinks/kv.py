@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,12 +58,27 @@ class RedisHash:
         entries.select("hash", "field", "value").foreachPartition(write)
 
     def entries(self, spark: SparkSession, hash_name: str) -> DataFrame:
-        import redis
+        """The hash's fields, read with ``HSCAN`` by one executor task and
+        streamed back in Arrow batches - never gathered on the driver."""
+        host, port, db, password, size = (self.host, self.port, self.db, self.password,
+                                          self.pipeline_size)
+
+        def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            import redis
 
-        client = redis.Redis(host=self.host, port=self.port, db=self.db, password=self.password)
-        items = client.hgetall(hash_name)
-        return spark.createDataFrame(
-            [(hash_name, k.decode(), v.decode()) for k, v in items.items()], ENTRY_SCHEMA)
+            for _ in batches:
+                client = redis.Redis(host=host, port=port, db=db, password=password)
+                chunk = []
+                for field, value in client.hscan_iter(hash_name, count=size):
+                    chunk.append((hash_name, field.decode(), value.decode()))
+                    if len(chunk) >= size:
+                        yield pd.DataFrame(chunk, columns=["hash", "field", "value"])
+                        chunk = []
+                if chunk:
+                    yield pd.DataFrame(chunk, columns=["hash", "field", "value"])
+                client.close()
+
+        return spark.range(1, numPartitions=1).mapInPandas(scan, ENTRY_SCHEMA)
 
 
 @dataclass(frozen=True)

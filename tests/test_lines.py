@@ -89,3 +89,15 @@ def test_every_unicode_digit_maps_to_its_value(spark):
     df = spark.createDataFrame([(lines.NON_ASCII_DIGITS,)], "s string")
     out = df.select(lines.ascii_digits(F.col("s")).alias("d")).first()["d"]
     assert set(out) <= set("0123456789") and len(out) == len(lines.NON_ASCII_DIGITS)
+
+
+def test_strict_jobs_fail_on_the_recorded_feeds(spark, data_root):
+    import os
+
+    from callstream.plans import ingest, talk_time
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    with pytest.raises(PySparkException, match="bad full line"):
+        ingest.ingest_calls_full(spark, data_dir, mode="strict").collect()
+    with pytest.raises(PySparkException, match="bad sql line"):
+        talk_time.talk_time_by_caller(spark, data_dir, mode="strict").collect()

@@ -93,3 +93,12 @@ def test_command_line_runner_writes_a_job(data_root, tmp_path, spark):
     main(["run", "longest_call_report", "--data", data_dir, "--out", out])
     # every report is two lines
     assert spark.read.text(out).count() == 2 * longest.longest_call_report(spark, data_dir).count()
+
+
+def test_command_line_lists_every_job(capsys):
+    from callstream.__main__ import main
+    from callstream.plans.catalog import JOBS
+
+    main(["list"])
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()]
+    assert listed == sorted(JOBS)
