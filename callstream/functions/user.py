@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callstream.operators.running import floor_div
+
 RowFn = Callable[[Column], Column]
 
 #: Default number of entries a tree level folds together.
@@ -103,7 +105,7 @@ def _span(df: DataFrame, order: str) -> int:
 
 
 def _chunk(order: Column, width: int) -> Column:
-    return ((order - F.pmod(order, F.lit(width))) / F.lit(width)).cast("long")
+    return floor_div(order, width)
 
 
 def _tree(df: DataFrame, keys: list[str], order: str, value: Column,

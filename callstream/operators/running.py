@@ -57,10 +57,16 @@ def _combine(r: Running, carried: Column, within: Column) -> Column:
     return F.when(carried.isNull(), within).when(within.isNull(), carried).otherwise(carried + within)
 
 
+def floor_div(c: Column, width: int) -> Column:
+    """Floor division of an integer column by ``width``, in integer arithmetic
+    and exact for negative values."""
+    w = F.lit(width)
+    return F.call_function("div", c, w) - F.when(c % w < 0, F.lit(1)).otherwise(F.lit(0))
+
+
 def bucket_of(order_col: str, width: int) -> Column:
     """Floor division of the order column by ``width``, exact for negatives."""
-    c = F.col(order_col)
-    return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("long")
+    return floor_div(F.col(order_col), width)
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],

@@ -131,3 +131,13 @@ def test_each_instant_lies_in_two_sliding_windows(spark, times):
     assert len(rows) == 2 * len(times)
     assert all(r.window_start <= r.t < r.window_start + 10000 and r.window_start % 5000 == 0
                for r in rows)
+
+
+def test_floor_division_is_exact_across_the_long_range(spark):
+    from callstream.operators.running import floor_div
+
+    values = [-11, -10, -1, 0, 1, 9, 10, 2 ** 63 - 1, -(2 ** 63), 2 ** 53 + 1]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    for width in (10, 3, 1 << 18):
+        got = [r[0] for r in df.select(floor_div(F.col("v"), width)).collect()]
+        assert got == [v // width for v in values]
