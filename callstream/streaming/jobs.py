@@ -55,16 +55,25 @@ def longest_call_stream(line_stream: DataFrame, layout: str = "full", delay: str
         "best.call_out", "best.call_in", "best.duration", "best.call_time")
 
 
+def with_processing_time(df: DataFrame, col: str = "arrival_ts") -> DataFrame:
+    """Keep an arrival-time column the source supplies (a broker's timestamp,
+    a feed's ``arrival_ts``); otherwise stamp each row with the time its
+    micro-batch started, which is the same for every row of the batch."""
+    return df if col in df.columns else df.withColumn(col, F.current_timestamp())
+
+
 def outcome_count_stream(calls: DataFrame, time_col: str, size: str, slide: str | None = None,
-                         delay: str = "0 seconds") -> DataFrame:
+                         delay: str = "0 seconds", fired_at: bool = False) -> DataFrame:
     """Calls per outcome and window of ``time_col`` (a timestamp), appended once
-    the window closes."""
+    the window closes.  With ``fired_at`` each row also carries the time its
+    micro-batch emitted it."""
     w = F.window(time_col, size, slide) if slide else F.window(time_col, size)
-    return (calls.withWatermark(time_col, delay)
-            .groupBy("call_type", w.alias("w"))
-            .agg(F.count(F.lit(1)).alias("calls"))
-            .select("call_type", F.unix_millis("w.start").alias("window_start"),
-                    F.unix_millis("w.end").alias("window_end"), "calls"))
+    out = (calls.withWatermark(time_col, delay)
+           .groupBy("call_type", w.alias("w"))
+           .agg(F.count(F.lit(1)).alias("calls"))
+           .select("call_type", F.unix_millis("w.start").alias("window_start"),
+                   F.unix_millis("w.end").alias("window_end"), "calls"))
+    return out.withColumn("fired_at", F.current_timestamp()) if fired_at else out
 
 
 def talk_time_sql_stream(spark: SparkSession, records: DataFrame,
@@ -217,7 +226,7 @@ def ingest_batch_writer(table_dir: str, quarantine_dir: str, layout: str = "full
 
 
 __all__ = [
-    "longest_call_stream", "outcome_count_stream", "talk_time_sql_stream", "word_count_stream",
+    "longest_call_stream", "outcome_count_stream", "with_processing_time", "talk_time_sql_stream", "word_count_stream",
     "talk_time_changelog_stream", "running_word_count_stream", "start_to_folder",
     "start_foreach_batch", "start_to_console", "ingest_batch_writer",
 ]

@@ -1,6 +1,7 @@
 """Stream runners over stored feeds against the batch jobs."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -102,3 +103,21 @@ def test_command_line_lists_every_job(capsys):
     main(["list"])
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()]
     assert listed == sorted(JOBS)
+
+
+def test_counts_by_generated_calls_processing_time(spark, tmp_path):
+    from callstream.streaming import jobs
+
+    calls = jobs.with_processing_time(generated.generated_call_stream(spark, rows_per_batch=7))
+    counts_stream = jobs.outcome_count_stream(calls, "arrival_ts", "10 seconds", fired_at=True)
+    q = (counts_stream.writeStream.format("memory").queryName("generated_counts")
+         .outputMode("update").option("checkpointLocation", str(tmp_path / "cp"))
+         .trigger(processingTime="1 second").start())
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.table("generated_counts").count() == 0:
+            time.sleep(1)
+    finally:
+        q.stop()
+    rows = spark.table("generated_counts").collect()
+    assert rows and all(r.call_type == "success" and r.fired_at is not None for r in rows)
