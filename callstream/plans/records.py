@@ -27,10 +27,11 @@ def udf_map_filter(spark: SparkSession, data_dir: str, map_fn=None, predicate=No
 
 
 def dedupe_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per ``seq``: a redelivered record repeats its ``seq`` and all its
-    values, so any copy may stand for it.  The de-duplication is partial on each
-    map task before the shuffle on ``seq``."""
-    return read_table(spark, data_dir, "station_logs").dropDuplicates(["seq"])
+    """One row per ``seq``.  A redelivered record repeats its ``seq`` and all its
+    values, so removing repeated whole rows leaves one row per ``seq``; as a
+    hash aggregate on the row it is partial on each map task, so even a record
+    redelivered a great many times sends one row per task into the shuffle."""
+    return read_table(spark, data_dir, "station_logs").distinct()
 
 
 def project_key_one(spark: SparkSession, data_dir: str) -> DataFrame:
