@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callstream.operators import windows
-from callstream.plans import sqlparts
 from callstream.sources import topic
 from callstream.sources.tables import read_table
 
