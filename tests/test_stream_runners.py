@@ -121,3 +121,18 @@ def test_counts_by_generated_calls_processing_time(spark, tmp_path):
         q.stop()
     rows = spark.table("generated_counts").collect()
     assert rows and all(r.call_type == "success" and r.fired_at is not None for r in rows)
+
+
+def test_event_time_count_stream_counts_closed_windows(spark, data_root, tmp_path):
+    from callstream.operators.windows import count_per_window
+    from callstream.sources import lines
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "event")
+    streams.run_outcome_count_stream(spark, data_dir, out, "10 seconds", "5 seconds", event_time=True)
+    got = spark.read.parquet(f"{out}/counts")
+    # one micro-batch: nothing is late, and only windows the final watermark closed are emitted
+    good = lines.good_lines(spark.read.parquet(os.path.join(data_dir, "short_lines.parquet")), "short")
+    every = count_per_window(good, ["call_type"], F.col("call_time"), 10000, 5000)
+    assert got.count() > 0
+    assert got.select(*every.columns).exceptAll(every).count() == 0
