@@ -172,17 +172,30 @@ class Accumulator:
 
 
 def accumulate(df: DataFrame, keys: list[str], acc: Accumulator, order: str = "seq",
-               fanout: int = FANOUT, span: int | None = None) -> DataFrame:
+               fanout: int = FANOUT, span: int | None = None, finish: bool = True) -> DataFrame:
     """Apply an accumulator per group.  Rows are added into one accumulator
     per chunk of arrival numbers and the chunk accumulators merged up a tree,
-    so no task collects more than ``fanout`` arrival numbers of a group."""
+    so no task collects more than ``fanout`` arrival numbers of a group.
+
+    With ``finish`` the result's fields are returned; otherwise the raw
+    accumulator, as column ``_acc``, for further merging."""
     row = F.struct(*[F.col(c) for c in df.columns if c not in keys])
     first = lambda arr: F.aggregate(arr, acc.zero, acc.add)
     merge = lambda arr: F.aggregate(arr, acc.zero, acc.merge)
     out = _tree(df, keys, order, row, first, merge, fanout, span)
+    if not finish:
+        return out.select(*keys, F.col("_v").alias("_acc"))
     return out.select(*keys, acc.result(F.col("_v")).alias("_r")).select(*keys, "_r.*")
 
 
+def merge_accumulators(accs: DataFrame, keys: list[str], acc: Accumulator) -> DataFrame:
+    """Merge the ``_acc`` accumulators of each group and return the result's
+    fields.  For a few accumulators per group, such as the panes of a window."""
+    merged = accs.groupBy(*keys).agg(
+        F.aggregate(F.collect_list("_acc"), acc.zero, acc.merge).alias("_v"))
+    return merged.select(*keys, acc.result(F.col("_v")).alias("_r")).select(*keys, "_r.*")
+
+
 ProcessFn = Callable[[tuple, Iterator[Any]], Iterator[Any]]
 
 #: Output of the default window process: the key, the bounds and the count.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callstream.functions.user import Accumulator, accumulate, process_windows
+from callstream.functions.user import Accumulator, accumulate, merge_accumulators, process_windows
 from callstream.operators import lateness, windows
 from callstream.operators.running import BUCKET_WIDTH
 from callstream.plans import sqlparts
@@ -70,14 +70,21 @@ def typed_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 def udaf_window_aggregate(spark: SparkSession, data_dir: str,
                           accumulator: Accumulator | None = None) -> DataFrame:
     """A user accumulator per outcome over 10 s / 5 s arrival-time windows; the
-    default counts rows into ``calls``."""
-    rows = windows.assign_windows(typed_by_arrival(spark, data_dir), "arrival_ms",
-                                  windows.SIZE_MS, windows.SLIDE_MS)
+    default counts rows into ``calls``.
+
+    Rows are accumulated per 5 s pane and each window then merges its two pane
+    accumulators, so every row is added once, not once per window; this is
+    sound because an accumulator's result does not depend on the split."""
     acc = accumulator or Accumulator.count("calls")
-    out = accumulate(rows, ["call_type", "window_start"], acc, order="seq")
-    return out.select("call_type", "window_start",
-                      (F.col("window_start") + F.lit(windows.SIZE_MS)).alias("window_end"),
-                      *[c for c in out.columns if c not in ("call_type", "window_start")])
+    rows = typed_by_arrival(spark, data_dir).withColumn(
+        "pane", windows.pane_of(F.col("arrival_ms"), windows.SLIDE_MS))
+    panes = accumulate(rows, ["call_type", "pane"], acc, order="seq", finish=False)
+    per_window = merge_accumulators(
+        windows.panes_to_windows(panes, windows.SIZE_MS, windows.SLIDE_MS),
+        ["call_type", "window_start"], acc)
+    return per_window.select("call_type", "window_start",
+                             (F.col("window_start") + F.lit(windows.SIZE_MS)).alias("window_end"),
+                             *[c for c in per_window.columns if c not in ("call_type", "window_start")])
 
 
 def udtf_window_process(spark: SparkSession, data_dir: str, fn=None, schema=None) -> DataFrame:
