@@ -70,7 +70,8 @@ def bucket_of(order_col: str, width: int) -> Column:
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
-                      inclusive: bool = True, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+                      inclusive: bool = True, bucket_width: int = BUCKET_WIDTH,
+                      summary_levels: int = 1) -> DataFrame:
     """Add running aggregates over rows of the same key in ``order``.
 
     ``order[0]`` must be an integer column (the arrival number); later order
@@ -78,8 +79,15 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: li
     otherwise only strictly earlier rows do.  Rows with equal order values are
     taken in an arbitrary order, so the order columns should be unique per key.
     Key columns must not be null.
+
+    The carried-in values are a running aggregate over the bucket summary.
+    With ``summary_levels`` above 1 that summary is itself processed by this
+    function, so no task holds more than ``bucket_width`` summary rows either -
+    for keys whose arrival numbers span more than ``bucket_width ** 2``.
     """
     b = "_bucket"
+    while b in df.columns:  # a nested level summarises a table that has one already
+        b += "_"
     bucketed = df.withColumn(b, bucket_of(order[0], bucket_width))
     rows = bucketed.repartition(*keys, b)
     frame_end = Window.currentRow if inclusive else -1
@@ -90,17 +98,27 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: li
     # Summarised from the input, so each map task sends one partial row per
     # (key, bucket) instead of every row.
     summary = bucketed.groupBy(*keys, b).agg(*[_agg(r).alias(f"_b_{r.name}") for r in aggs])
-    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carried_aggs = []
-    for r in aggs:
-        part = F.col(f"_b_{r.name}")
-        if r.kind == "max":
-            carried = F.max(part).over(earlier)
-        else:
-            carried = F.sum(part).over(earlier)
-        carried_aggs.append(carried.alias(f"_c_{r.name}"))
+    if summary_levels > 1:
+        # Earlier buckets' partials combine by max (for max) or sum (for sum and count).
+        inner = [Running(f"_c_{r.name}", "max" if r.kind == "max" else "sum", f"_b_{r.name}")
+                 for r in aggs]
+        carried = running_aggregate(summary, keys, [b], inner, inclusive=False,
+                                    bucket_width=bucket_width,
+                                    summary_levels=summary_levels - 1)
+        carried = carried.select(*keys, b, *[f"_c_{r.name}" for r in aggs])
+    else:
+        earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+        carried_aggs = []
+        for r in aggs:
+            part = F.col(f"_b_{r.name}")
+            if r.kind == "max":
+                carried_value = F.max(part).over(earlier)
+            else:
+                carried_value = F.sum(part).over(earlier)
+            carried_aggs.append(carried_value.alias(f"_c_{r.name}"))
+        carried = summary.select(*keys, b, *carried_aggs)
     # Same partitioning as the rows, so the join never shuffles the rows again.
-    carried = summary.select(*keys, b, *carried_aggs).repartition(*keys, b)
+    carried = carried.repartition(*keys, b)
 
     joined = within.join(carried, on=[*keys, b], how="left")
     out = joined.select(

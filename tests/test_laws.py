@@ -1,6 +1,7 @@
 """Laws the jobs' results obey, checked on the small tables and on generated input."""
 
 import os
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -141,3 +142,17 @@ def test_floor_division_is_exact_across_the_long_range(spark):
     for width in (10, 3, 1 << 18):
         got = [r[0] for r in df.select(floor_div(F.col("v"), width)).collect()]
         assert got == [v // width for v in values]
+
+
+@quick
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "hot", "hot"]), st.integers(-3, 9)),
+                     min_size=1, max_size=40),
+       width=st.integers(1, 4))
+def test_two_summary_levels_match_one(spark, rows, width):
+    df = spark.createDataFrame([(i * 2 - 7, k, v) for i, (k, v) in enumerate(rows)],
+                               "seq long, k string, v long")
+    aggs = [Running("total", "sum", "v"), Running("n", "count"), Running("top", "max", "v")]
+    one = running_aggregate(df, ["k"], ["seq"], aggs, inclusive=False, bucket_width=width)
+    two = running_aggregate(df, ["k"], ["seq"], aggs, inclusive=False, bucket_width=width,
+                            summary_levels=2)
+    assert Counter(map(tuple, one.collect())) == Counter(map(tuple, two.collect()))
