@@ -12,6 +12,7 @@ JOBS = {
     "calls_table_from_stream": topic.calls_table_from_stream,
     "topic_to_console": topic.topic_to_console,
     "topic_quarantine": topic.topic_quarantine,
+    "ingest_calls_station_first": topic.ingest_calls_station_first,
     "longest_call_from_topic": topic.longest_call_from_topic,
     "filter_success": records.filter_success,
     "udf_map_filter": records.udf_map_filter,

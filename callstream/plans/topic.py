@@ -46,3 +46,18 @@ def topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     with their coordinates, the decoded text and a reason (``fields`` when too
     few fields remain, else ``number``), for review and replay."""
     return topic.bad_messages(read_table(spark, data_dir, "topic_messages"))
+
+
+def ingest_calls_station_first(spark: SparkSession, data_dir: str, mode: str = "lenient"
+                               ) -> DataFrame:
+    """Every message with a value, parsed in the station-first layout, with
+    ``ok`` and the typed fields (null on a bad message), keyed by topic,
+    partition and offset; strict mode fails on the first bad message."""
+    parsed = topic.parse_calls(read_table(spark, data_dir, "topic_messages"))
+    if mode == "strict":
+        from callstream.sources import lines
+
+        return lines.parse_lines(parsed.select("topic", "partition", "offset", "value"),
+                                 "station_first", mode="strict",
+                                 keep=("topic", "partition", "offset"))
+    return parsed.drop("value")

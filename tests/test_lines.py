@@ -94,10 +94,12 @@ def test_every_unicode_digit_maps_to_its_value(spark):
 def test_strict_jobs_fail_on_the_recorded_feeds(spark, data_root):
     import os
 
-    from callstream.plans import ingest, talk_time
+    from callstream.plans import ingest, talk_time, topic
 
     data_dir = os.path.join(data_root, "sf0.001")
     with pytest.raises(PySparkException, match="bad full line"):
         ingest.ingest_calls_full(spark, data_dir, mode="strict").collect()
     with pytest.raises(PySparkException, match="bad sql line"):
         talk_time.talk_time_by_caller(spark, data_dir, mode="strict").collect()
+    with pytest.raises(PySparkException, match="bad station_first line"):
+        topic.ingest_calls_station_first(spark, data_dir, mode="strict").collect()

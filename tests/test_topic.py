@@ -108,3 +108,16 @@ def test_topic_quarantine_lists_exactly_the_unparsable_messages(spark, messages)
                 fields.pop()
             expected[(r.topic, r.partition, r.offset)] = (text, "fields" if len(fields) < 7 else "number")
     assert got == expected and expected
+
+
+def test_station_first_ingest_flags_every_message(spark, messages):
+    data_dir, raw = messages
+    got = {(r.topic, r.partition, r.offset): (r.ok, tuple(r)[4:]) for r in
+           jobs.ingest_calls_station_first(spark, data_dir).collect()}
+    expected = {}
+    for r in raw:
+        if r.value is None:
+            continue
+        parsed = py_parse_station_first(bytes(r.value).decode("utf-8", "replace"))
+        expected[(r.topic, r.partition, r.offset)] = (parsed is not None, parsed or (None,) * 7)
+    assert got == expected
