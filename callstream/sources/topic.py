@@ -19,15 +19,18 @@ CALL_TOPIC = "cell-call-records"
 
 
 def subscribe(spark: SparkSession, bootstrap_servers: str, topic: str = CALL_TOPIC,
-              starting_offsets: str = "latest", stream: bool = True,
+              starting_offsets: str | None = None, stream: bool = True,
               options: dict[str, str] | None = None) -> DataFrame:
     """Read ``topic`` by name.  A stream starts at ``starting_offsets`` on its
-    first run (``latest`` by default) and afterwards resumes from its checkpoint."""
+    first run (``latest`` by default) and afterwards resumes from its
+    checkpoint; a batch read covers ``starting_offsets`` (``earliest`` by
+    default) to the latest offsets."""
     reader = spark.readStream if stream else spark.read
+    start = starting_offsets or ("latest" if stream else "earliest")
     reader = (reader.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets))
+              .option("startingOffsets", start))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load()
