@@ -121,3 +121,10 @@ def test_station_first_ingest_flags_every_message(spark, messages):
         parsed = py_parse_station_first(bytes(r.value).decode("utf-8", "replace"))
         expected[(r.topic, r.partition, r.offset)] = (parsed is not None, parsed or (None,) * 7)
     assert got == expected
+
+
+@pytest.mark.parametrize("stream", [True, False])
+def test_subscribe_asks_spark_for_the_kafka_source(spark, stream):
+    # no broker is contacted: without the connector package Spark cannot find the source
+    with pytest.raises(Exception, match="(?i)kafka"):
+        topic.subscribe(spark, "localhost:9092", stream=stream)
