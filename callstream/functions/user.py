@@ -140,7 +140,8 @@ def reduce_groups(df: DataFrame, keys: list[str], fields: list[str],
     The reduce must be associative, as an incremental window reduce assumes:
     rows are folded per chunk of arrival numbers and the partial results are
     folded again in arrival order.  Returns the keys and the ``fields`` of each
-    group's result.
+    group's result.  ``span`` (greatest minus least ``order`` value) sets the
+    number of tree levels; when not given it is found with one min/max pass.
     """
     def fold(arr: Column) -> Column:
         return F.aggregate(F.slice(arr, 2, F.greatest(F.size(arr), F.lit(1))),
@@ -178,7 +179,8 @@ def accumulate(df: DataFrame, keys: list[str], acc: Accumulator, order: str = "s
     so no task collects more than ``fanout`` arrival numbers of a group.
 
     With ``finish`` the result's fields are returned; otherwise the raw
-    accumulator, as column ``_acc``, for further merging."""
+    accumulator, as column ``_acc``, for further merging.  ``span`` is as in
+    :func:`reduce_groups`."""
     row = F.struct(*[F.col(c) for c in df.columns if c not in keys])
     first = lambda arr: F.aggregate(arr, acc.zero, acc.add)
     merge = lambda arr: F.aggregate(arr, acc.zero, acc.merge)
