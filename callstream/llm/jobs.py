@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callstream.llm import mixing, sharding
+from callstream.llm import langid, mixing, sharding
 from callstream.sources.tables import read_table
 
 
@@ -16,3 +16,9 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of each document in a shuffle into 16 shards."""
     return sharding.shard_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document by its text, with a fifth held out to
+    measure accuracy on."""
+    return langid.document_languages(read_table(spark, data_dir, "documents"))
