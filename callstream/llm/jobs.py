@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callstream.llm import langid, mixing, sharding
+from callstream.llm import langid, mixing, sharding, simhash
 from callstream.sources.tables import read_table
 
 
@@ -13,6 +13,11 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints are a few bits apart."""
+    return simhash.near_groups(read_table(spark, data_dir, "documents"))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of each document in a shuffle into 16 shards."""
     return sharding.shard_documents(read_table(spark, data_dir, "documents"))
