@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callstream.llm import langid, mixing, sharding, simhash
+from callstream.llm import langid, mixing, quality, sharding, simhash
 from callstream.sources.tables import read_table
 
 
@@ -18,6 +18,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_groups(read_table(spark, data_dir, "documents"))
 
 
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document, and whether quality rules keep it."""
+    return quality.judge(read_table(spark, data_dir, "documents"),
+                         read_table(spark, data_dir, "labels"))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of each document in a shuffle into 16 shards."""
     return sharding.shard_documents(read_table(spark, data_dir, "documents"))
