@@ -28,6 +28,8 @@ HIDDEN = 8
 TRAIN_DOCS, TRAIN_CHARS = 4000, 512
 #: Stretches that go through the network together.
 LANES = 4096
+#: Bytes of text that a task holds as numbers at a time.
+PIECE = 2 << 20
 PAD = 256
 
 
@@ -205,14 +207,14 @@ def training_sample(docs: DataFrame, rows: int = TRAIN_DOCS,
     """A bounded sample of labelled documents, about as many of each language:
     those with the smallest seeded hash times the size of their language.  Of
     each it holds ``chars`` characters from a place that the hash picks."""
+    order = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(42)), F.lit(1 << 40))
+    start = F.pmod(order, F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1
     labelled = docs.where("lang is not null and text is not null").select(
-        "lang", "text", F.pmod(F.xxhash64(F.col("doc_id"), F.lit(42)), F.lit(1 << 40)).alias("h"))
-    sizes = labelled.groupBy("lang").count()
-    start = F.pmod(F.col("h"), F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1
-    picked = (labelled.join(sizes, "lang")
-              .select("lang", F.substring("text", start, F.lit(chars)).alias("text"),
-                      (F.col("h") * F.col("count")).alias("key"))
-              .orderBy("key", "text").limit(rows).collect())
+        "lang", F.substring("text", start, F.lit(chars)).alias("text"), order.alias("h"))
+    # one row for each language, as many as the network has outputs
+    sizes = F.broadcast(labelled.groupBy("lang").count())
+    picked = (labelled.join(sizes, "lang").select("lang", "text", (F.col("h") * F.col("count"))
+              .alias("key")).orderBy("key", "text").limit(rows).collect())
     return [r["text"].encode() for r in picked], [r["lang"] for r in picked]
 
 
@@ -230,7 +232,7 @@ def identify(docs: DataFrame, learn: Column, **options) -> DataFrame:
     kept = schema.fieldNames()
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "_read"):
+        for batch in pieces(batches, "_read", PIECE):
             texts = byte_texts(batch.column("_read"))
             shares = pool(net, texts) if net.languages else np.zeros((len(texts), 1))
             known = np.array([bool(t) for t in texts]) & bool(net.languages)
