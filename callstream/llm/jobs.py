@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from callstream.llm import langid, mixing, quality, sharding, simhash
+from callstream.llm import langid, mixing, quality, sharding, simhash, wordtable
 from callstream.sources.tables import read_table
 
 
+def tokenizer_file(folder: str | None, name: str) -> str:
+    """A tokenizer's file in ``folder``, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of 1.5 times the corpus takes."""
     return mixing.mix(read_table(spark, data_dir, "documents"))
@@ -24,6 +31,13 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                          read_table(spark, data_dir, "labels"))
 
 
+def tokenize_by_words(spark: SparkSession, data_dir: str,
+                      tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of what they decode to."""
+    definition = wordtable.read_definition(tokenizer_file(tokenizers, "word_bpe_49k.json"))
+    return wordtable.token_digests(read_table(spark, data_dir, "documents"), definition)
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of each document in a shuffle into 16 shards."""
     return sharding.shard_documents(read_table(spark, data_dir, "documents"))
