@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callstream.llm import langid, mixing, quality, sharding, simhash, wordtable
+from callstream.llm import (langid, mixing, quality, sharding, simhash, tokenfiles,
+                            wordtable)
+from callstream.session import run_folder
 from callstream.sources.tables import read_table
 
 
@@ -38,6 +40,17 @@ def tokenize_by_words(spark: SparkSession, data_dir: str,
     return wordtable.token_digests(read_table(spark, data_dir, "documents"), definition)
 
 
+def write_token_files(spark: SparkSession, data_dir: str, tokenizers: str | None = None,
+                      folder: str | None = None) -> DataFrame:
+    """Write documents as token files and read them back: where each document
+    starts, its length and a checksum.  The files go to ``folder``, or to a new
+    one under the shared checkpoint folder."""
+    definition = wordtable.read_definition(tokenizer_file(tokenizers, "byte_bpe_50k.json"))
+    folder = folder or run_folder(spark, "token-files")
+    files = tokenfiles.write_token_files(read_table(spark, data_dir, "documents"), folder, definition)
+    return tokenfiles.read_token_files(files, folder)
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of each document in a shuffle into 16 shards."""
     return sharding.shard_documents(read_table(spark, data_dir, "documents"))
