@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callstream.llm.texts import byte_texts, pieces
@@ -212,9 +212,12 @@ def training_sample(docs: DataFrame, rows: int = TRAIN_DOCS,
     labelled = docs.where("lang is not null and text is not null").select(
         "lang", F.substring("text", start, F.lit(chars)).alias("text"), order.alias("h"))
     # one row for each language, as many as the network has outputs
-    sizes = F.broadcast(labelled.groupBy("lang").count())
-    picked = (labelled.join(sizes, "lang").select("lang", "text", (F.col("h") * F.col("count"))
-              .alias("key")).orderBy("key", "text").limit(rows).collect())
+    sizes = F.broadcast(labelled.groupBy("lang").count().withColumn(
+        "languages", F.count(F.lit(1)).over(Window.partitionBy())))
+    # about twice the rows wanted pass this limit, however large the corpus
+    key = F.col("h") * F.col("count")
+    picked = (labelled.join(sizes, "lang").where(key * F.col("languages") < 2 * rows * float(1 << 40))
+              .select("lang", "text", key.alias("key")).orderBy("key", "text").limit(rows).collect())
     return [r["text"].encode() for r in picked], [r["lang"] for r in picked]
 
 
