@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from callstream.llm import (langid, mixing, quality, sharding, simhash, tokenfiles,
-                            wordtable)
+                            warc, wordtable)
 from callstream.session import run_folder
 from callstream.sources.tables import read_table
 
@@ -60,3 +60,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document by its text, with a fifth held out to
     measure accuracy on."""
     return langid.document_languages(read_table(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write pages to web archives and read them back through their index.  The
+    archives go to ``folder``, or to a new one under the shared checkpoint folder."""
+    folder = folder or run_folder(spark, "archives")
+    runs = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_captures(warc.merge_index(runs), folder)
