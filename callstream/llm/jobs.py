@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callstream.llm import (langid, mixing, quality, sharding, simhash, tokenfiles,
-                            warc, wordtable)
+from callstream.llm import (langid, mixing, quality, sharding, simhash, suffixes,
+                            tokenfiles, warc, wordtable)
 from callstream.session import run_folder
 from callstream.sources.tables import read_table
 
@@ -22,6 +22,11 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix(read_table(spark, data_dir, "documents"))
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones."""
+    return suffixes.repeat_digests(read_table(spark, data_dir, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints are a few bits apart."""
     return simhash.near_groups(read_table(spark, data_dir, "documents"))
