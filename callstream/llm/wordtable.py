@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 from itertools import count
 from zlib import crc32
@@ -26,6 +26,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from callstream.llm.texts import byte_texts, partitions, pieces
@@ -71,9 +73,12 @@ def number_words(texts: list[bytes], parts: int) -> tuple[list[np.ndarray], list
     return [place[c] for c in codes], lists
 
 
-def encode(docs: DataFrame, definition: str) -> DataFrame:
-    """Replace the text column by ``ids``, the token ids packed as ``id_type``.
+def replace_text(docs: DataFrame, definition: str, added: str,
+                 prepare: Callable[[], Callable[[bytes], tuple]]) -> DataFrame:
+    """Replace the text column by what a function makes of a document's token ids.
 
+    ``prepare`` runs once in each task and returns the function, which gets the
+    ids packed as ``id_type`` and returns the values of the ``added`` columns.
     Special tokens are added nowhere; where their strings occur in a text, they
     become their ids.  A null or blank text has no ids.  Rows keep their other
     columns, whatever their names; repeated rows stay repeated.  The documents
@@ -122,7 +127,7 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
             for words in batch.column("_data").to_pylist():
                 words = words.split(b"\n")
                 new = [w for w in words if w not in known]
-                found = tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
+                found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
                 known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(new, found))
                 ids = [known[w] for w in words]
                 counts.append(np.fromiter(map(len, ids), "<u4", len(ids)).tobytes())
@@ -132,7 +137,7 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
                  pa.array(data, pa.binary())], names)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, check, table = None, None, []
+        finish, block, check, table = prepare(), None, None, []
         for batch in batches:
             done, out = [], []
             fields = [batch.column(n).to_pylist() for n in names]
@@ -148,79 +153,87 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
                 else:
                     places = np.frombuffer(data, "<u4").tolist()
                     done.append(i)
-                    out.append(b"".join(map(table.__getitem__, places)))
+                    out.append(finish(b"".join(map(table.__getitem__, places))))
+            values = zip(*out) if out else [[] for _ in new_fields]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_row").take(pa.array(done, pa.int64())), pa.array(out, pa.binary())],
-                ["_row", "ids"])
+                [batch.column("_row").take(pa.array(done, pa.int64())),
+                 *[pa.array(v, f.type) for v, f in zip(values, new_fields)]],
+                ["_row", *new_fields.names])
 
     tokenized = (rows.mapInArrow(distinct_words, BLOCK).repartition(parts, "_part")
                  .mapInArrow(tokenize, BLOCK))
-    with_row = tokenized.schema.add("_row", row_type)
+    with_row = StructType([*tokenized.schema, StructField("_row", row_type)])
     together = (tokenized.withColumn("_row", F.lit(None).cast(row_type))
                 .union(rows.mapInArrow(numbered, with_row))
                 .repartition(parts, "_block").sortWithinPartitions("_block", "_part"))
-    result = together.mapInArrow(assemble, rows.select("_row").schema.add("ids", "binary"))
-    return result.select("_row.*", "ids")
+    new_columns = StructType.fromDDL(added)
+    new_fields = to_arrow_schema(new_columns)
+    return together.mapInArrow(assemble, StructType(
+        [StructField("_row", row_type), *new_columns])).select("_row.*", *new_columns.names)
+
+
+def encode(docs: DataFrame, definition: str) -> DataFrame:
+    """Replace the text column by ``ids``, packed as ``id_type``."""
+    return replace_text(docs, definition, "ids binary", lambda: lambda ids: (ids,))
 
 
 def id_pieces(definition: str) -> np.ndarray:
-    """The piece of every token id, '' for ids that are not in use."""
+    """The piece of every token id in UTF-8, empty for ids that are not in use."""
     parts = json.loads(definition)
     named = {**{i: piece for piece, i in parts["model"]["vocab"].items()},
              **{t["id"]: t["content"] for t in parts["added_tokens"]}}
-    table = np.full(max(named) + 1, "", object)
-    table[list(named)] = list(named.values())
+    table = np.full(max(named) + 1, b"", object)
+    table[list(named)] = [piece.encode() for piece in named.values()]
     return table
 
 
-def decode(tokens: DataFrame, definition: str) -> DataFrame:
-    """Replace ``ids`` by ``text``: the ids' pieces with a space between them.
+def decoder(definition: str) -> Callable[[bytes], bytes]:
+    """A function from packed ids to the text they stand for, in UTF-8: their
+    pieces with a space between them.
 
-    The id-to-piece table is no larger than the vocabulary, so each task holds
-    all of it and joins the ids by position.
+    The id-to-piece table is no larger than the vocabulary, so each task holds all
+    of it and joins a document's ids to it by position.
     """
     if json.loads(definition)["decoder"] is not None:
         raise ValueError("only tokenizers whose pieces are joined by spaces can be decoded here")
-    shared, kind = tokens.sparkSession.sparkContext.broadcast(definition), id_type(definition)
+    table, kind = id_pieces(definition), id_type(definition)
+    return lambda ids: b" ".join(table[np.frombuffer(ids, kind)].tolist())
+
+
+def decode(tokens: DataFrame, definition: str) -> DataFrame:
+    """Replace ``ids`` by the ``text`` they stand for."""
+    shared = tokens.sparkSession.sparkContext.broadcast(definition)
     kept = tokens.drop("ids").columns
 
-    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = None
-        for batch in batches:
-            table = id_pieces(shared.value) if table is None else table
-            texts = [" ".join(table[np.frombuffer(ids, kind)]) for ids in
-                     batch.column("ids").to_pylist()]
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoded = decoder(shared.value)
+        for batch in pieces(batches, "ids"):
+            texts = [decoded(ids).decode() for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in kept], pa.array(texts, pa.string())], [*kept, "text"])
 
-    return tokens.select(*kept, "ids").mapInArrow(
-        join_pieces, tokens.select(*kept).schema.add("text", "string"))
+    schema = StructType([*tokens.select(*kept).schema, StructField("text", StringType())])
+    return tokens.select(*kept, "ids").mapInArrow(read, schema)
 
 
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:
     """Tokenize documents and decode them again: doc_id, n_tokens, ids_sha256 (of
     the decimal ids with a space between them) and decoded_sha256."""
-    kind = id_type(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def decimal_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decimal = np.array([str(i) for i in range(1 << 16)], object)
-        for batch in batches:
-            counts, digests = [], []
-            for packed in batch.column("ids").to_pylist():
-                ids = np.frombuffer(packed, kind)
-                numbers = decimal[ids] if kind == "<u2" else map(str, ids.tolist())
-                counts.append(len(ids))
-                digests.append(sha256(" ".join(numbers).encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()),
-                 pa.array(digests, pa.string()), batch.column("ids")],
-                ["doc_id", "n_tokens", "ids_sha256", "ids"])
-
-    encoded = encode(docs.select("doc_id", "text"), definition)
-    schema = encoded.select("doc_id").schema.add("n_tokens", "long").add("ids_sha256", "string")
-    digested = encoded.mapInArrow(decimal_digest, schema.add("ids", "binary"))
-    return decode(digested, definition).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    def prepare() -> Callable[[bytes], tuple]:
+        decoded, kind = decoder(shared.value), id_type(shared.value)
+        decimal = np.array([b"%d" % i for i in range(len(id_pieces(shared.value)))], object)
+
+        def digests(packed: bytes) -> tuple[int, str, str]:
+            ids = np.frombuffer(packed, kind)
+            return (len(ids), sha256(b" ".join(decimal[ids].tolist())).hexdigest(),
+                    sha256(decoded(packed)).hexdigest())
+
+        return digests
+
+    return replace_text(docs.select("doc_id", "text"), definition,
+                        "n_tokens long, ids_sha256 string, decoded_sha256 string", prepare)
 
 
 def read_definition(path: str) -> str:
