@@ -27,6 +27,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from callstream.llm.texts import byte_texts, partitions
 
@@ -273,15 +275,16 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     """Remove from each document every byte inside a passage of LENGTH bytes that
     also occurs in a document with a smaller doc_id.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (stretches removed) and kept (the
-    bytes that remain, laid end to end).  Passages are judged on the texts as
+    Returns the other columns of ``docs``, n_bytes, n_removed, n_spans (stretches
+    removed) and kept (the bytes that remain, laid end to end).  Passages are judged on the texts as
     they came.  A null text counts as empty; a null doc_id comes after all
     others; rows with the same doc_id leave each other alone.
     """
     parts = partitions(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = F.pmod(F.xxhash64("doc_id"), F.lit(1 + total // block_bytes))
-    dealt = (docs.select(F.col("doc_id").cast("long"), "text", blocks.alias("_block"))
+    others = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("_row")
+    dealt = (docs.select(F.col("doc_id").cast("long"), "text", blocks.alias("_block"), others)
              .repartition(parts, "_block"))
 
     def hashes(key: tuple, table: pa.Table) -> pa.Table:
@@ -342,7 +345,7 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
 
     def remove(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return pa.table([[], [], [], [], []], schema=kept_schema)
+            return to_arrow_schema(schema).empty_table()
         b = Block(table, parts)
         held = {p: (s, d) for p, s, d in zip(*[answers.column(c).to_pylist() for c in NAMES[1:]])}
         note = held.pop(parts + key[0].as_py() % parts)[1]
@@ -369,14 +372,13 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
             froms = here[np.concatenate([[0], breaks])].tolist() if len(here) else []
             tos = (here[np.concatenate([breaks - 1, [-1]])] + LENGTH).tolist() if len(here) else []
             rest = b"".join(whole[a:z] for a, z in zip([0, *tos], [*froms, len(whole)]))
-            out.append((None if b.ids[i] == LAST else int(b.ids[i]), len(whole),
-                        len(whole) - len(rest), len(froms), rest))
-        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out), kept_schema)],
-                        schema=kept_schema)
-
-    kept_schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()),
-                             ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-                             ("kept", pa.binary())])
+            out.append((len(whole), len(whole) - len(rest), len(froms), rest))
+        columns = [pa.array(c, t) for c, t in zip(zip(*out), [*[pa.int64()] * 3, pa.binary()])]
+        return pa.table([table.column("_row").take(pa.array(b.rank)), *columns], schema.names)
+
+    schema = StructType([dealt.schema["_row"], *StructType.fromDDL(
+        "n_bytes long, n_removed long, n_spans long, kept binary")])
+
     def grouped(rows: DataFrame, key: str) -> GroupedData:
         return rows.repartition(parts, key).groupBy(key)
 
@@ -386,10 +388,10 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     asked = by_block.cogroup(grouped(shared, "_block")).applyInArrow(send_fragments, ANSWER)
     answers = grouped(asked, "_part").applyInArrow(find_holders, ANSWER)
     return by_block.cogroup(grouped(answers, "_block")).applyInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        remove, schema).select("_row.*", *schema.names[1:])
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
     """What ``remove_repeats`` does to each document, with a SHA-256 of the rest."""
-    return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
+    return remove_repeats(docs.select("doc_id", "text")).select("doc_id", "n_bytes", "n_removed", "n_spans",
                                        F.sha2("kept", 256).alias("kept_sha256"))
