@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callstream.llm import (langid, mixing, quality, sharding, simhash, suffixes,
-                            tokenfiles, warc, wordtable)
+from callstream.llm import (langid, mixing, quality, search, sharding, simhash,
+                            suffixes, tokenfiles, warc, wordtable)
 from callstream.session import run_folder
 from callstream.sources.tables import read_table
 
@@ -73,3 +73,11 @@ def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None)
     folder = folder or run_folder(spark, "archives")
     runs = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     return warc.read_captures(warc.merge_index(runs), folder)
+
+
+def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches, among all documents, for the whole text of every
+    document whose id is a multiple of 50."""
+    docs = read_table(spark, data_dir, "documents")
+    queries = docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id")
+    return search.top_matches(docs, queries)
