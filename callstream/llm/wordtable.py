@@ -73,6 +73,12 @@ def number_words(texts: list[bytes], parts: int) -> tuple[list[np.ndarray], list
     return [place[c] for c in codes], lists
 
 
+def byte_planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all their lowest bytes first, then the next ones, and so
+    on: high bytes are mostly equal, and side by side they compress well."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
 def replace_text(docs: DataFrame, definition: str, added: str,
                  prepare: Callable[[], Callable[[bytes], tuple]]) -> DataFrame:
     """Replace the text column by what a function makes of a document's token ids.
@@ -114,7 +120,7 @@ def replace_text(docs: DataFrame, definition: str, added: str,
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, check, batch, texts, _ in blocks(batches):
-            data = [t.tobytes() for t in texts]
+            data = [byte_planes(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [*as_rows(block, [parts] * len(data), check, [None] * len(data), data),
                  batch.column("_row")], [*names, "_row"])
@@ -151,9 +157,9 @@ def replace_text(docs: DataFrame, definition: str, added: str,
                     ends = np.cumsum(np.frombuffer(counts, "<u4")).tolist()
                     table += [data[a:b] for a, b in zip([0, *ends], ends)]
                 else:
-                    places = np.frombuffer(data, "<u4").tolist()
+                    places = np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4")
                     done.append(i)
-                    out.append(finish(b"".join(map(table.__getitem__, places))))
+                    out.append(finish(b"".join(map(table.__getitem__, places[:, 0].tolist()))))
             values = zip(*out) if out else [[] for _ in new_fields]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_row").take(pa.array(done, pa.int64())),
