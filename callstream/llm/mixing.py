@@ -148,13 +148,15 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     taken = (mix(docs, **options).withColumn("_copy", copies("source", "size"))
              .select("doc_id", "_copy", "size", "taken", "extra").where("taken > 0"))
-    rows = docs.withColumn("_copy", copies("source", word_count(F.col("text"))))
+    rows = docs.select("doc_id", F.struct(*[F.col(c) for c in docs.columns]).alias("_row"),
+                       copies("source", word_count(F.col("text"))).alias("_copy"))
+    whole_text = F.col("_row.text")
     whole = F.when(F.col("size") > 0, F.expr("(taken - extra) div size")).otherwise(0)
     times = F.array_repeat(F.lit(False), whole.cast("int"))
     cut = F.when(F.col("extra") > 0, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
-    words = F.regexp_extract_all(F.col("text"), F.lit(SPACED_WORD), F.lit(0))
+    words = F.regexp_extract_all(whole_text, F.lit(SPACED_WORD), F.lit(0))
     first = F.array_join(F.slice(words, 1, F.greatest(F.col("extra"), F.lit(1)).cast("int")), "")
-    text = F.when(F.col("_cut") & (F.col("extra") < F.col("size")), first).otherwise(F.col("text"))
+    text = F.when(F.col("_cut") & (F.col("extra") < F.col("size")), first).otherwise(whole_text)
     return (join_on(rows, taken, ["doc_id", "_copy"])
             .withColumn("_cut", F.explode(F.concat(times, cut)))
-            .select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns]))
+            .select(*[(text if c == "text" else F.col("_row")[c]).alias(c) for c in docs.columns]))
