@@ -153,7 +153,7 @@ def gradients(net: Network, symbols: np.ndarray, labels: np.ndarray) -> list[np.
 def stretches(texts: list[bytes], length: int = STRETCH) -> tuple[np.ndarray, np.ndarray]:
     """All texts cut into stretches, padded: symbols (lanes, length), and the
     text that each lane belongs to."""
-    sizes = np.array([len(t) for t in texts])
+    sizes = np.array([len(t) for t in texts], np.int64)
     lanes = -(-sizes // length)
     symbols = np.full(lanes.sum() * length, PAD, np.int16)
     starts = (np.cumsum(lanes) - lanes) * length

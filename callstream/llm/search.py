@@ -104,7 +104,7 @@ class Shard:
         for row_number, at in enumerate(common):
             span = slice(self.starts[at], self.starts[at] + counts[at])
             self.common[row_number, docs[span]] = self.values[span]
-        self.greatest = self.common.reshape(len(common), -1, BLOCK).max(axis=2)
+        self.greatest = self.common.reshape(len(common), self.width // BLOCK, BLOCK).max(axis=2)
 
     def best(self, terms: list[np.ndarray], least: np.ndarray, k: int) -> Iterator[tuple]:
         """(query, documents, scores) of the best k for each of a few queries, leaving
@@ -121,7 +121,8 @@ class Shard:
         postings = np.arange(counts.sum()) + np.repeat(
             self.starts[place] - (np.cumsum(counts) - counts), counts)
         scores = np.bincount(np.repeat(query, counts) * self.width + self.docs[postings],
-                             self.values[postings], asked * self.width).reshape(asked, -1)
+                             self.values[postings], asked * self.width)
+        scores = scores.astype(float).reshape(asked, self.width)
         bound = scores.reshape(asked, blocks, BLOCK).max(axis=2) + has @ self.greatest
 
         done = np.zeros((asked, blocks), bool)
