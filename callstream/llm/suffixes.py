@@ -35,6 +35,8 @@ from callstream.llm.texts import byte_texts, partitions
 LENGTH, GRAM = 50, 19
 #: Bytes of text in a block, and those that are hashed at a time.
 BLOCK_BYTES, HASHED_BYTES = 4 << 20, 1 << 20
+#: Groups of anchors that a task works off one after the other, to hold few at a time.
+GROUPS = 8
 BASE = 0x9E3779B97F4A7C15
 #: Stands for a null doc_id: after all others.
 LAST = np.iinfo(np.int64).max
@@ -280,12 +282,13 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     they came.  A null text counts as empty; a null doc_id comes after all
     others; rows with the same doc_id leave each other alone.
     """
-    parts = partitions(docs.sparkSession)
+    tasks = partitions(docs.sparkSession)
+    parts = GROUPS * tasks
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = F.pmod(F.xxhash64("doc_id"), F.lit(1 + total // block_bytes))
     others = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("_row")
     dealt = (docs.select(F.col("doc_id").cast("long"), "text", blocks.alias("_block"), others)
-             .repartition(parts, "_block"))
+             .repartition(tasks, "_block"))
 
     def hashes(key: tuple, table: pa.Table) -> pa.Table:
         b = Block(table, parts)
@@ -380,7 +383,7 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
         "n_bytes long, n_removed long, n_spans long, kept binary")])
 
     def grouped(rows: DataFrame, key: str) -> GroupedData:
-        return rows.repartition(parts, key).groupBy(key)
+        return rows.repartition(tasks, key).groupBy(key)
 
     by_block = dealt.groupBy("_block")
     seen = by_block.applyInArrow(hashes, ANSWER)
