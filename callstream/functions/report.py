@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 #: Default report: window bounds in epoch ms, then station, caller, callee,
 #: duration and time.  Any ``format_string`` template taking the same seven
 #: values in this order may be passed instead.
-DEFAULT_TEMPLATE = ("window [start: %d end: %d]\n"
-                    "station: %s callOut: %s callIn: %s duration: %d time: %d")
+DEFAULT_TEMPLATE = ("longest call from %d to %d\n"
+                    "at %s: %s called %s for %d ms, starting %d")
 
 
 def format_report(template: str = DEFAULT_TEMPLATE) -> Column:

@@ -99,7 +99,9 @@ def flat_map_pandas(df: DataFrame, fn: Callable[[dict], Any], schema: T.StructTy
     return df.mapInPandas(run, out_schema)
 
 
-def _span(df: DataFrame, order: str) -> int:
+def order_span(df: DataFrame, order: str) -> int:
+    """Greatest minus least ``order`` value; cheapest on a stored table, where only
+    that column is read."""
     lo, hi = df.agg(F.min(order), F.max(order)).first()
     return 0 if lo is None else int(hi) - int(lo)
 
@@ -114,7 +116,7 @@ def _tree(df: DataFrame, keys: list[str], order: str, value: Column,
     """Fold groups level by level.  Level ``l`` groups by ``order div fanout**l``
     so each collected list holds at most ``fanout`` arrival numbers; the last
     level groups by the keys alone once one chunk covers the whole span."""
-    span = _span(df, order) if span is None else span
+    span = order_span(df, order) if span is None else span
     cur = df.select(*keys, F.col(order).alias("_o"), value.alias("_v"))
     level, fold = 1, first
     while True:
@@ -173,15 +175,18 @@ class Accumulator:
 
 
 def accumulate(df: DataFrame, keys: list[str], acc: Accumulator, order: str = "seq",
-               fanout: int = FANOUT, span: int | None = None, finish: bool = True) -> DataFrame:
-    """Apply an accumulator per group.  Rows are added into one accumulator
+               fanout: int = FANOUT, span: int | None = None, finish: bool = True,
+               fields: list[str] | None = None) -> DataFrame:
+    """Apply an accumulator per group.  It sees the ``fields`` of a row, by default all
+    columns but the keys; name only those it reads, since they are shuffled.  Rows are added into one accumulator
     per chunk of arrival numbers and the chunk accumulators merged up a tree,
     so no task collects more than ``fanout`` arrival numbers of a group.
 
     With ``finish`` the result's fields are returned; otherwise the raw
     accumulator, as column ``_acc``, for further merging.  ``span`` is as in
     :func:`reduce_groups`."""
-    row = F.struct(*[F.col(c) for c in df.columns if c not in keys])
+    fields = [c for c in df.columns if c not in keys] if fields is None else fields
+    row = F.struct(*[F.col(c) for c in fields]) if fields else F.lit(True)
     first = lambda arr: F.aggregate(arr, acc.zero, acc.add)
     merge = lambda arr: F.aggregate(arr, acc.zero, acc.merge)
     out = _tree(df, keys, order, row, first, merge, fanout, span)

@@ -20,6 +20,13 @@ SIZE_MS = 10_000
 SLIDE_MS = 5_000
 
 
+def in_reach(t_ms: Column, size_ms: int = SIZE_MS) -> Column:
+    """Whether the windows around ``t_ms`` have bounds that fit 64 bits.  A call
+    within a window's length of either end belongs to no window.  True for null."""
+    most = 2**63 - 1 - size_ms
+    return F.coalesce(t_ms.between(-most, most), F.lit(True))
+
+
 def window_starts(t_ms: Column, size_ms: int = SIZE_MS, slide_ms: int | None = None) -> Column:
     """Array of the starts of every window that holds instant ``t_ms``."""
     slide_ms = slide_ms or size_ms
@@ -33,7 +40,8 @@ def assign_windows(df: DataFrame, t_ms: str | Column, size_ms: int = SIZE_MS,
                    slide_ms: int | None = None, start_col: str = "window_start") -> DataFrame:
     """One row per (row, window holding it), with ``window_start``."""
     t = F.col(t_ms) if isinstance(t_ms, str) else t_ms
-    return df.withColumn(start_col, F.explode(window_starts(t, size_ms, slide_ms)))
+    return df.where(in_reach(t, size_ms)).withColumn(
+        start_col, F.explode(window_starts(t, size_ms, slide_ms)))
 
 
 def pane_of(t_ms: Column, slide_ms: int) -> Column:
@@ -68,6 +76,7 @@ def longest_call(df: DataFrame, keys: list[str], size_ms: int = SIZE_MS,
     """
     fields = list(dict.fromkeys([*order, *payload]))
     best_of = F.max(F.struct(*[F.col(c) for c in fields])).alias("best")
+    df = df.where(in_reach(F.col("call_time"), size_ms))
     if windowed:
         best = df.groupBy(*keys, "window_start").agg(best_of)
     elif slide_ms is None or slide_ms == size_ms:
@@ -98,7 +107,7 @@ def count_per_window(df: DataFrame, keys: list[str], t_ms: Column, size_ms: int,
     slide_ms = slide_ms or size_ms
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
-    panes = (df.select(*keys, pane_of(t_ms, slide_ms).alias("pane"))
+    panes = (df.where(in_reach(t_ms, size_ms)).select(*keys, pane_of(t_ms, slide_ms).alias("pane"))
              .groupBy(*keys, "pane").agg(F.count(F.lit(1)).alias(count_col)))
     if slide_ms == size_ms:
         per_window = panes.withColumnRenamed("pane", "window_start")

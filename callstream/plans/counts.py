@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callstream.functions.user import Accumulator, accumulate, merge_accumulators, process_windows
+from callstream.functions.user import (Accumulator, accumulate, merge_accumulators, order_span,
+                                       process_windows)
 from callstream.operators import lateness, windows
 from callstream.operators.running import BUCKET_WIDTH
 from callstream.plans import sqlparts
@@ -78,7 +79,9 @@ def udaf_window_aggregate(spark: SparkSession, data_dir: str,
     acc = accumulator or Accumulator.count("calls")
     rows = typed_by_arrival(spark, data_dir).withColumn(
         "pane", windows.pane_of(F.col("arrival_ms"), windows.SLIDE_MS))
-    panes = accumulate(rows, ["call_type", "pane"], acc, order="seq", finish=False)
+    panes = accumulate(rows, ["call_type", "pane"], acc, order="seq", finish=False,
+                       fields=None if accumulator else [],
+                       span=order_span(read_table(spark, data_dir, "station_logs"), "seq"))
     per_window = merge_accumulators(
         windows.panes_to_windows(panes, windows.SIZE_MS, windows.SLIDE_MS),
         ["call_type", "window_start"], acc)

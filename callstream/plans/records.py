@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,19 +54,20 @@ def jdbc_rows(records: DataFrame) -> DataFrame:
 
 
 def station_logs_to_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
-                         table: str = "station_log", properties: dict | None = None
-                         ) -> DataFrame:
+                         table: str = "station_log", properties: dict | None = None,
+                         run_id: str | None = None) -> DataFrame:
     """The rows the relational call table holds after appending every record.
 
-    With a ``url`` the records are appended to ``table`` over JDBC, exactly once
-    per run, and the table is read back; without one the rows that would be
-    appended are returned.
+    With a ``url`` the records are appended to ``table`` over JDBC and the table
+    is read back; without one the rows that would be appended are returned.  Each
+    call is a run of its own and adds the records again; to retry a run that
+    failed, pass its ``run_id``, and what it had added is not added twice.
     """
     rows = jdbc_rows(read_table(spark, data_dir, "station_logs"))
     if url is None:
         return rows
     from callstream.sinks.jdbc import append_once, read_table as read_jdbc
-    append_once(rows, url, table, batch_id=0, properties=properties)
+    append_once(rows, url, table, run_id or uuid.uuid4().hex, 0, properties)
     return read_jdbc(spark, url, table, properties).select(*JDBC_COLUMNS)
 
 

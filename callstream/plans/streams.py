@@ -1,8 +1,11 @@
 """Jobs that run as Structured Streaming queries over a recorded feed.
 
-Each function streams a stored feed to completion (``availableNow``), with its
-checkpoint and output in a new folder under the session's checkpoint root, and
-returns what the sink holds afterwards.  Run against a live source, the same
+Each function streams a stored feed to completion (``availableNow``) and returns
+what the sink holds afterwards.  Its checkpoint and its output lie together in the
+folder ``run``: a second call with the same folder goes on where the first one
+stopped and reads only new files.  Without ``run`` a new folder under the session's
+checkpoint root is used.  ``max_files_per_trigger`` bounds a micro-batch, for feeds
+with a long backlog.  Run against a live source, the same
 stream definitions in :mod:`callstream.streaming.jobs` run continuously.
 """
 
@@ -11,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callstream.schema import TEXT_FEED
 from callstream.session import run_folder
 from callstream.sinks.folders import batch_writer, latest_per_key, read_batches
 from callstream.sinks.kv import FolderHash, hash_upserter
@@ -23,38 +27,43 @@ WORD_HASH = "word_count"
 TALK_TIME_HASH = "talk_time"
 
 
-def longest_call_per_station_stream(spark: SparkSession, data_dir: str, files: int = 4
+def longest_call_per_station_stream(spark: SparkSession, data_dir: str, batches: int = 4
                                     ) -> DataFrame:
     """The flagship as a micro-batch stream: the line feed is replayed in
-    ``files`` arrival-ordered batches, windows are appended to a Parquet folder
+    ``batches`` arrival-ordered batches, windows are appended to a Parquet folder
     as the 3 s watermark closes them, and the folder is returned.  Windows the
-    final watermark leaves open are not emitted, as on a live stream."""
+    final watermark leaves open are not emitted, as on a live stream.  Each batch
+    is written by its share of the shuffle's tasks."""
     run = run_folder(spark, "longest_call_stream")
-    feed = replay_feed(spark, table_path(data_dir, "station_lines"), f"{run}/feed", files)
-    lines = (spark.readStream.schema(spark.read.parquet(feed).schema)
-             .option("maxFilesPerTrigger", "1").parquet(feed))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    width = max(1, partitions // batches)
+    feed = replay_feed(spark, table_path(data_dir, "station_lines"), f"{run}/feed", batches * width)
+    lines = (spark.readStream.schema(TEXT_FEED).option("maxFilesPerTrigger", str(width))
+             .parquet(feed))
     jobs.start_to_folder(jobs.longest_call_stream(lines), f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
 
-def continuous_sql_talk_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def continuous_sql_talk_time(spark: SparkSession, data_dir: str, run: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """The talk-time SQL kept running over the record stream, registered as a
     table; the changed totals of each batch are written per batch and folded to
     the current totals."""
-    run = run_folder(spark, "continuous_sql_talk_time")
-    records = read_table_stream(spark, data_dir, "station_logs")
+    run = run or run_folder(spark, "continuous_sql_talk_time")
+    records = read_table_stream(spark, data_dir, "station_logs", max_files_per_trigger)
     totals = jobs.talk_time_sql_stream(spark, records)
     jobs.start_foreach_batch(totals, batch_writer(f"{run}/changes"), f"{run}/checkpoint")
-    return latest_per_key(read_batches(spark, f"{run}/changes"), ["call_out"])
+    return latest_per_key(read_batches(spark, f"{run}/changes", totals.schema), ["call_out"])
 
 
-def talk_time_upsert_store(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
+def talk_time_upsert_store(spark: SparkSession, data_dir: str, store=None, run: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Successful talk time per caller, upserted into a keyed store as the
     record stream flows; returns the store's entries.  Callers that are null
     have no key and are left out."""
-    run = run_folder(spark, "talk_time_store")
+    run = run or run_folder(spark, "talk_time_store")
     store = store or FolderHash(f"{run}/store")
-    records = read_table_stream(spark, data_dir, "station_logs")
+    records = read_table_stream(spark, data_dir, "station_logs", max_files_per_trigger)
     totals = (records.where(F.col("call_type") == F.lit("success"))
               .groupBy("call_out").agg(F.sum("duration").alias("total_duration")))
     jobs.start_foreach_batch(totals, hash_upserter(store, TALK_TIME_HASH, "call_out",
@@ -65,12 +74,13 @@ def talk_time_upsert_store(spark: SparkSession, data_dir: str, store=None) -> Da
 
 
 def word_count_to_hash(spark: SparkSession, data_dir: str, store=None,
-                       hash_name: str = WORD_HASH) -> DataFrame:
+                       hash_name: str = WORD_HASH, run: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Running word counts kept in one hash of a keyed store (field: the word,
     value: the count as text), upserted per batch; returns the hash's entries."""
-    run = run_folder(spark, "word_count_hash")
+    run = run or run_folder(spark, "word_count_hash")
     store = store or FolderHash(f"{run}/store")
-    text = read_table_stream(spark, data_dir, "word_lines")
+    text = read_table_stream(spark, data_dir, "word_lines", max_files_per_trigger)
     counts = jobs.word_count_stream(text)
     jobs.start_foreach_batch(counts, hash_upserter(store, hash_name, "word", "count"),
                              f"{run}/checkpoint")
@@ -101,7 +111,7 @@ def run_outcome_count_stream(spark: SparkSession, data_dir: str, out_dir: str, s
     text = read_table_stream(spark, data_dir, "short_lines")
     calls = lines.good_lines(text, "short", keep=("seq", "arrival_ts"))
     if event_time:
-        calls, time_col, delay = calls.withColumn("event_ts", F.timestamp_millis("call_time")), \
+        calls, time_col, delay = calls.withColumn("event_ts", jobs.event_timestamp("call_time")), \
             "event_ts", jobs.DELAY
     else:
         time_col, delay = "arrival_ts", "0 seconds"

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callstream.operators.changelog import retract_changelog
-from callstream.operators.running import BUCKET_WIDTH
 from callstream.plans import sqlparts
 from callstream.sources import lines
 from callstream.sources.tables import read_table
 
+#: Arrival numbers per range of the running totals.  A caller has few calls in a
+#: range, so the ranges are wide: the summary of a range then holds each caller once.
+TOTALS_WIDTH = 1 << 26
+
 #: The SQL the talk-time job runs over the registered call table.
 TALK_TIME_QUERY = ("SELECT sid, SUM(duration) AS total_duration FROM {table} "
                    "WHERE flag = 'success' GROUP BY sid")
@@ -47,7 +50,7 @@ def talk_time_by_caller(spark: SparkSession, data_dir: str, mode: str = "lenient
 
 
 def talk_time_changelog(spark: SparkSession, data_dir: str,
-                        bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+                        bucket_width: int = TOTALS_WIDTH) -> DataFrame:
     """The talk-time result as a retract changelog, in ``seq`` order per ``sid``."""
     ok = (lines.good_lines(read_table(spark, data_dir, "station_lines"), "sql")
           .where(F.col("flag") == F.lit("success")))
@@ -57,7 +60,7 @@ def talk_time_changelog(spark: SparkSession, data_dir: str,
 
 
 def talk_time_adds(spark: SparkSession, data_dir: str,
-                   bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+                   bucket_width: int = TOTALS_WIDTH) -> DataFrame:
     """Every intermediate total per ``sid``: the additions of the changelog."""
     log = talk_time_changelog(spark, data_dir, bucket_width)
     return log.where(F.col("is_add")).select("seq", "sid", "total_duration")

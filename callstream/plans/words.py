@@ -39,12 +39,6 @@ def word_hash_entries(counts: DataFrame, hash_name: str = WORD_HASH) -> DataFram
                          F.col("count").cast("string").alias("value"))
 
 
-def word_count_to_hash(spark: SparkSession, data_dir: str, hash_name: str = WORD_HASH
-                       ) -> DataFrame:
-    """The entries the word-count hash holds once every line has been counted."""
-    return word_hash_entries(word_count(spark, data_dir), hash_name)
-
-
 def udtf_flat_map(spark: SparkSession, data_dir: str, fn=None) -> DataFrame:
     """A user function turning each line into any number of rows; by default
     the line's words with their positions."""

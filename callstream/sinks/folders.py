@@ -1,36 +1,69 @@
 """Folder sinks whose writes can be repeated safely.
 
 A streaming ``foreachBatch`` callback may run again for the same batch after a
-failure.  Each batch goes to its own ``batch_id=N`` folder; Spark's commit
-protocol makes a folder's files visible only when the whole write succeeds and
-then marks it with ``_SUCCESS``, so a retry that finds the marker skips the
-write, and one that does not finds no visible files to add to.  Nothing is
-deleted.  An update-mode stream written this way is a changelog of changed rows
-per batch; ``latest_per_key`` folds it to the current value of every key (last
-write wins).
+failure, even one that had written its rows.  Every attempt therefore writes all
+of the batch to a folder of its own, ``batch_id=N/attempt=...``, which Spark marks
+with ``_SUCCESS`` when it is whole.  ``read_batches`` takes one whole attempt of
+each batch, so neither a repeated nor a half-finished write shows.  Nothing is
+deleted or overwritten.
+
+A folder belongs to the stream that first wrote to it.  Batch numbers start at 0
+with every new checkpoint, so a second stream would mix up its batches with the
+first one's; it gets an error instead.
+
+An update-mode stream written this way is a changelog of changed rows per batch;
+``latest_per_key`` folds it to the current value of every key (last write wins).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+OWNER = "_owner"
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a completed write left its success marker in ``folder``."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path on the file system it names, as (file system, path)."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch to ``path/batch_id=<id>`` unless an earlier attempt
-    of the same batch already completed."""
-    target = f"{path.rstrip('/')}/batch_id={int(batch_id)}"
-    if committed(df.sparkSession, target):
+
+def stream_id(spark: SparkSession) -> str:
+    """The id of the stream whose batch is being written, which its checkpoint
+    keeps across restarts; '-' outside of a stream."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "-"
+
+
+def claim(spark: SparkSession, path: str, owner: str) -> None:
+    """Make ``path`` the folder of one stream, or fail if it is another's."""
+    fs, marker = hadoop_path(spark, f"{path.rstrip('/')}/{OWNER}")
+    if fs.exists(marker):
+        stream = fs.open(marker)
+        try:
+            found = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        if found != owner:
+            raise RuntimeError(f"{path} holds the batches of another stream; go on from that "
+                               "stream's checkpoint, or write to a new folder")
         return
-    df.write.mode("append").format(fmt).save(target)
+    out = fs.create(marker, False)
+    try:
+        out.write(bytearray(owner.encode()))
+    finally:
+        out.close()
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one attempt of a micro-batch under ``path``."""
+    path = path.rstrip("/")
+    claim(df.sparkSession, path, stream_id(df.sparkSession))
+    df.write.mode("errorifexists").format(fmt).save(
+        f"{path}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}")
 
 
 def batch_writer(path: str, fmt: str = "parquet"):
@@ -40,12 +73,29 @@ def batch_writer(path: str, fmt: str = "parquet"):
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All batches written under ``path``, with their ``batch_id``."""
-    reader = spark.read
+def whole_attempts(spark: SparkSession, path: str, after: int = -1) -> dict[int, str]:
+    """Batch number -> folder of one whole attempt, for batches after ``after``."""
+    fs, pattern = hadoop_path(spark, f"{path.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
+    found: dict[int, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        folder = status.getPath().getParent()
+        batch = int(folder.getParent().getName().removeprefix("batch_id="))
+        if batch > after:
+            found[batch] = min(found.get(batch, folder.toString()), folder.toString())
+    return found
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType | None = None,
+                 after: int = -1) -> DataFrame:
+    """All batches written under ``path``, with their ``batch_id``.  Without any,
+    ``schema`` says what the empty result looks like."""
+    folders = whole_attempts(spark, path, after)
+    if not folders and schema is not None:
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
+    reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(*folders.values()).drop("attempt")
 
 
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:

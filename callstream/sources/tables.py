@@ -35,14 +35,19 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored feed as a stream of files, with its declared schema.
 
-    A file stream needs a folder, so the data folder is watched and only files
-    named after the feed are taken.
+    A feed of many part files is a folder, and new files in it are new input.  A
+    feed of one file is found by its name in the data folder.
+    ``max_files_per_trigger`` bounds a micro-batch.
     """
-    reader = (spark.readStream.schema(FEED_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = table_path(data_dir, name)
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(FEED_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    if fs.getFileStatus(where).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def epoch_ms(ts_col: str) -> F.Column:

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -35,6 +35,18 @@ from callstream.sources import lines
 DELAY = f"{DELAY_MS // 1000} seconds"
 
 
+#: Epoch milliseconds that a timestamp can hold.
+TIMESTAMP_MS = (2**63 - 1) // 1000
+
+
+def event_timestamp(ms: str) -> Column:
+    """Epoch milliseconds as a timestamp.  A time that no timestamp can hold, such as
+    one in nanoseconds, gives null: the row joins no window and leaves the watermark
+    alone."""
+    fits = F.col(ms).between(-TIMESTAMP_MS, TIMESTAMP_MS)
+    return F.timestamp_millis(F.when(fits, F.col(ms)))
+
+
 # --- stream definitions --------------------------------------------------------
 
 def longest_call_stream(line_stream: DataFrame, layout: str = "full", delay: str = DELAY,
@@ -42,7 +54,7 @@ def longest_call_stream(line_stream: DataFrame, layout: str = "full", delay: str
     """Longest successful call per station and event-time window, appended once
     the watermark closes the window.  Every parsed call advances the watermark."""
     calls = (lines.good_lines(line_stream, layout)
-             .withColumn("event_ts", F.timestamp_millis("call_time"))
+             .withColumn("event_ts", event_timestamp("call_time"))
              .withWatermark("event_ts", delay))
     ok = F.col("call_type") == F.lit("success")
     best = F.max(F.when(ok, F.struct("duration", "seq", "call_out", "call_in", "call_time")))

@@ -6,6 +6,7 @@ import time
 from pyspark.sql import functions as F
 
 from callstream.plans import counts, ingest, streams, topic
+from callstream.sinks.folders import read_batches
 from callstream.sources import generated, text
 from callstream.sources.tables import read_table_stream
 
@@ -15,8 +16,8 @@ def test_ingest_stream_writes_calls_and_quarantine(spark, data_root, tmp_path):
     out = str(tmp_path / "ingest")
     streams.run_ingest_stream(spark, data_dir, out)
     streams.run_ingest_stream(spark, data_dir, out)  # a restart finds nothing new
-    calls = spark.read.parquet(f"{out}/calls")
-    bad = spark.read.parquet(f"{out}/quarantine")
+    calls = read_batches(spark, f"{out}/calls")
+    bad = read_batches(spark, f"{out}/quarantine")
     parsed = ingest.ingest_calls_full(spark, data_dir)
     assert calls.count() == parsed.where("ok").count()
     assert bad.count() == parsed.where("not ok").count()
@@ -41,8 +42,8 @@ def test_topic_stream_quarantines_bad_messages(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
     messages = read_table_stream(spark, data_dir, "topic_messages")
     streams.run_topic_calls_stream(spark, messages, str(tmp_path / "topic"))
-    calls = spark.read.parquet(str(tmp_path / "topic" / "calls")).drop("batch_id")
-    bad = spark.read.parquet(str(tmp_path / "topic" / "quarantine")).drop("batch_id")
+    calls = read_batches(spark, str(tmp_path / "topic" / "calls")).drop("batch_id")
+    bad = read_batches(spark, str(tmp_path / "topic" / "quarantine")).drop("batch_id")
     expected = topic.calls_table_from_stream(spark, data_dir)
     assert calls.select(*expected.columns).exceptAll(expected).count() == 0
     assert calls.count() == expected.count()
