@@ -20,12 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from callstream.llm.eliasfano import Ascending
 from callstream.llm.storage import new_file, open_file
 from callstream.llm.texts import partitions, pieces, saved
-from callstream.llm.wordtable import id_type, load_tokenizer
+from callstream.llm.wordtable import id_pieces, id_type, load_tokenizer
 
 NAME = b"TOKENS1\n"
 HEAD = "<8sIIII"
@@ -33,8 +32,10 @@ HEAD = "<8sIIII"
 FILE_IDS = 16 << 20
 #: Pieces of text whose ids a task remembers.
 REMEMBERED = 500_000
-#: Where white space next to a space could be read in more than one way.
-UNCLEAR = re.compile(r"\s \s|  ")
+#: Pieces tokenized in one go.
+TOGETHER = 500
+#: Where a single space isn't the start of a word.
+UNCLEAR = re.compile(r" \s")
 
 FILES = "part int, number int, file string, n_docs long, n_ids long"
 
@@ -42,29 +43,46 @@ FILES = "part int, number int, file string, n_docs long, n_ids long"
 class RepeatedPieces:
     """Byte-level BPE of texts that mostly repeat the same pieces.
 
-    Such a tokenizer never joins a space to what comes before it, so a text can
-    be cut at its single spaces and the ids of each piece be looked up.  A text
-    in which that isn't clear is tokenized as a whole.
+    Such a tokenizer reads a single space as the start of the word after it, so a
+    text can be cut there and the ids of each piece be looked up.  New pieces are
+    tokenized many at a time, laid end to end: a token that begins with a space
+    begins a piece.  A text in which a space is followed by more white space is
+    tokenized as a whole.
     """
 
-    def __init__(self, tokenizer: Tokenizer, kind: str):
-        self.tokenizer, self.kind, self.known = tokenizer, kind, {}
+    def __init__(self, definition: str):
+        self.tokenizer, self.kind = load_tokenizer(definition), id_type(definition)
+        self.known: dict[str, bytes] = {}
+        space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0].encode()
+        self.begins = np.array([p.startswith(space) for p in id_pieces(definition)])
+
+    def tokenize(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.kind).tobytes() for e in
+                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the ids of pieces, each read with a space before it."""
+        groups = [pieces[i:i + TOGETHER] for i in range(0, len(pieces), TOGETHER)]
+        width = np.dtype(self.kind).itemsize
+        for group, ids in zip(groups, self.tokenize([" " + " ".join(g) for g in groups])):
+            starts = np.flatnonzero(self.begins[np.frombuffer(ids, self.kind)]) * width
+            cuts = [*starts.tolist(), len(ids)]
+            self.known.update(zip(group, (ids[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The packed token ids of each text."""
-        cut = []
-        for text in texts:
-            if UNCLEAR.search(text):
-                cut.append([text])
-            else:
-                first, *rest = text.split(" ")
-                cut.append([first, *[" " + piece for piece in rest]])
+        cut = [[text] if UNCLEAR.search(text) else text.split(" ") for text in texts]
+        heads = self.tokenize([pieces[0] for pieces in cut])
+        rest = [pieces[1:] for pieces in cut]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*cut).difference(self.known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, self.kind).tobytes()) for p, e in zip(new, found))
-        return [b"".join(map(self.known.__getitem__, one)) for one in cut]
+        new = set().union(*rest).difference(self.known)
+        if "" in new:  # after a space that ends a text
+            new.remove("")
+            self.known[""] = self.tokenize([" "])[0]
+        self.learn(list(new))
+        return [head + b"".join(map(self.known.__getitem__, pieces))
+                for head, pieces in zip(heads, rest)]
 
 
 def file_bytes(doc_ids: list[int | None], ids: list[bytes], kind: str) -> list[bytes]:
@@ -113,7 +131,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
                  ("n_docs", pa.int64()), ("n_ids", pa.int64())]))
 
         for batch in pieces(batches, "text", 4 << 20):
-            coder = coder or RepeatedPieces(load_tokenizer(shared.value), kind)
+            coder = coder or RepeatedPieces(shared.value)
             part = batch.column("part")[0].as_py()
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for doc_id, found in zip(batch.column("doc_id").to_pylist(), coder.ids(texts)):

@@ -69,9 +69,10 @@ def test_boundaries_take_few_bits():
 
 def test_texts_cut_at_spaces_give_the_same_ids(byte_bpe):
     tokenizer = wordtable.load_tokenizer(byte_bpe)
-    cutter = tokenfiles.RepeatedPieces(tokenizer, "<u2")
+    cutter = tokenfiles.RepeatedPieces(byte_bpe)
     rng = np.random.default_rng(5)
     texts = ["".join(rng.choice(list(" \n\ta'b1.é "), rng.integers(0, 12))) for _ in range(3000)]
+    texts += ["a<|endoftext|> b <|endoftext|>", "one two  three", "Ġ Ġa x Ġ", " ", "  ", "x ", " x"]
     got = [np.frombuffer(ids, "<u2").tolist() for ids in cutter.ids(texts)]
     assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
