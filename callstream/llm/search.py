@@ -19,7 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callstream.llm.texts import byte_texts, pieces, saved
@@ -36,6 +36,7 @@ BLOCK, COMMON = 64, 1 / 32
 DIGITS = 6
 
 SHARD = "ids binary, sizes binary, terms binary, counts binary, docs binary, times binary"
+MATCHES = "query_id long, rank int, doc_id long, score double"
 COLUMNS = ["ids", "sizes", "terms", "counts", "docs", "times"]
 
 
@@ -165,7 +166,8 @@ def read_queries(queries: DataFrame) -> tuple[np.ndarray, list[np.ndarray], list
 
 def search_block(index: DataFrame, queries: DataFrame, total: int, mean_size: float,
                  k: int) -> DataFrame:
-    """The best k documents of each shard for a block of queries."""
+    """The best k documents for each of a block of queries.  Every task keeps the best
+    of its shards, and the tasks' results are merged for some queries at a time."""
     ids, terms, vocabulary = read_queries(queries)
     context = index.sparkSession.sparkContext
     shared = context.broadcast(b"\n".join(vocabulary))
@@ -192,20 +194,50 @@ def search_block(index: DataFrame, queries: DataFrame, total: int, mean_size: fl
         asked = Queries(*block.value)
         known = {t: i for i, t in enumerate(asked.vocabulary.split(b"\n"))}
         least = np.zeros(len(asked.ids))
+        groups = range(0, len(asked.ids), TOGETHER)
+        held = {start: nothing() for start in groups}
         for batch in batches:
             for row in zip(*[batch.column(c).to_pylist() for c in COLUMNS]):
                 shard = Shard(list(row), asked, known)
-                for start in range(0, len(asked.ids), TOGETHER):
+                for start in groups:
                     span = slice(start, start + TOGETHER)
-                    found = list(shard.best(asked.terms[span], least[span], k))
-                    sizes = [len(f[1]) for f in found]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.repeat(asked.ids[span], sizes)),
-                         pa.array(np.concatenate([f[1] for f in found])),
-                         pa.array(np.concatenate([f[2] for f in found]))],
-                        ["query_id", "doc_id", "score"])
+                    # one more than k, since a document may find itself
+                    found = list(shard.best(asked.terms[span], least[span], k + 1))
+                    query = np.repeat(asked.ids[span], [len(f[1]) for f in found])
+                    doc = np.concatenate([f[1] for f in found])
+                    new = query, doc, np.concatenate([f[2] for f in found]).round(DIGITS)
+                    held[start] = keep_best([held[start], [c[query != doc] for c in new]], k)[:3]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(groups, pa.int64()),
+             *[pa.array([held[g][i].tobytes() for g in groups], pa.binary()) for i in range(3)]],
+            ["part", "query", "doc", "score"])
+
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [*nothing(), np.zeros(0, np.int32)]
+        for batch in batches:
+            for row in zip(*[batch.column(c).to_pylist() for c in ("query", "doc", "score")]):
+                new = [np.frombuffer(data, old.dtype) for data, old in zip(row, best)]
+                best = keep_best([best[:3], new], k)
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, (best[0], best[3], *best[1:3]))),
+                                         ["query_id", "rank", "doc_id", "score"])
+
+    return (index.mapInArrow(search, "part long, query binary, doc binary, score binary")
+            .groupBy("part").applyInArrow(merge, MATCHES))
+
+
+def nothing() -> list[np.ndarray]:
+    return [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+
 
-    return index.mapInArrow(search, "query_id long, doc_id long, score double")
+def keep_best(parts: list[list[np.ndarray]], k: int) -> list[np.ndarray]:
+    """The k best of each query among some (query, doc, score) columns, in order,
+    with their ranks."""
+    query, doc, score = map(np.concatenate, zip(*parts))
+    order = np.lexsort((doc, -score, query))
+    query, doc, score = query[order], doc[order], score[order]
+    rank = np.arange(len(query)) - np.searchsorted(query, query) + 1
+    best = rank <= k
+    return [query[best], doc[best], score[best], rank[best].astype(np.int32)]
 
 
 def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -233,9 +265,6 @@ def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     found = None
     for number in range(passes):
         block = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == number)
-        best = search_block(index, block, total or 0, (terms or 0) / max(total or 0, 1) or 1.0, k + 1)
+        best = search_block(index, block, total or 0, (terms or 0) / max(total or 0, 1) or 1.0, k)
         found = best if found is None else found.union(best)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return (found.where("query_id <> doc_id").withColumn("score", F.round("score", DIGITS))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "doc_id", "score"))
+    return found
