@@ -30,29 +30,43 @@ NAME = b"TOKENS1\n"
 HEAD = "<8sIIII"
 #: Token ids after which a file is closed and the next one begun.
 FILE_IDS = 16 << 20
-#: Pieces of text whose ids a task remembers.
+#: Distinct pieces of text whose ids a task remembers.
 REMEMBERED = 500_000
 #: Pieces tokenized in one go.
 TOGETHER = 500
 #: Where a single space isn't the start of a word.
-UNCLEAR = re.compile(r" \s")
+UNCLEAR = re.compile(r" (?:\s|$)")
 
 FILES = "part int, number int, file string, n_docs long, n_ids long"
 
 
+class Numbers(dict):
+    """Numbers things in the order in which they are first asked for; ``new`` holds
+    those that came since it was last emptied."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, thing: str) -> int:
+        self[thing] = number = len(self)
+        self.new.append(thing)
+        return number
+
+
 class RepeatedPieces:
     """Byte-level BPE of texts that mostly repeat the same pieces.
 
     Such a tokenizer reads a single space as the start of the word after it, so a
     text can be cut there and the ids of each piece be looked up.  New pieces are
     tokenized many at a time, laid end to end: a token that begins with a space
-    begins a piece.  A text in which a space is followed by more white space is
-    tokenized as a whole.
+    begins a piece.  A text in which a space is followed by more white space, or
+    by nothing, is tokenized as a whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer, self.kind = load_tokenizer(definition), id_type(definition)
-        self.known: dict[str, bytes] = {}
+        self.numbers, self.known = Numbers(), []
         space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0].encode()
         self.begins = np.array([p.startswith(space) for p in id_pieces(definition)])
 
@@ -61,28 +75,27 @@ class RepeatedPieces:
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, pieces: list[str]) -> None:
-        """Remember the ids of pieces, each read with a space before it."""
+        """Add the ids of new pieces, each read with a space before it."""
         groups = [pieces[i:i + TOGETHER] for i in range(0, len(pieces), TOGETHER)]
         width = np.dtype(self.kind).itemsize
         for group, ids in zip(groups, self.tokenize([" " + " ".join(g) for g in groups])):
             starts = np.flatnonzero(self.begins[np.frombuffer(ids, self.kind)]) * width
             cuts = [*starts.tolist(), len(ids)]
-            self.known.update(zip(group, (ids[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+            if len(starts) != len(group):
+                raise ValueError("this tokenizer doesn't begin a token at every single space")
+            self.known += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The packed token ids of each text."""
+        if len(self.known) > REMEMBERED:
+            self.numbers, self.known = Numbers(), []
         cut = [[text] if UNCLEAR.search(text) else text.split(" ") for text in texts]
         heads = self.tokenize([pieces[0] for pieces in cut])
-        rest = [pieces[1:] for pieces in cut]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = set().union(*rest).difference(self.known)
-        if "" in new:  # after a space that ends a text
-            new.remove("")
-            self.known[""] = self.tokenize([" "])[0]
-        self.learn(list(new))
-        return [head + b"".join(map(self.known.__getitem__, pieces))
-                for head, pieces in zip(heads, rest)]
+        rest = [list(map(self.numbers.__getitem__, pieces[1:])) for pieces in cut]
+        self.learn(self.numbers.new)
+        self.numbers.new = []
+        return [head + b"".join(map(self.known.__getitem__, numbers))
+                for head, numbers in zip(heads, rest)]
 
 
 def file_bytes(doc_ids: list[int | None], ids: list[bytes], kind: str) -> list[bytes]:
