@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from callstream.plans import counts, ingest, longest, records, streams, talk_time, topic, words
+from callstream.plans import (counts, ingest, longest, records, stations, streams, talk_time,
+                              topic, words)
 
 JOBS = {
     "ingest_calls_full": ingest.ingest_calls_full,
     "ingest_calls_short": ingest.ingest_calls_short,
+    "ingest_station_first_lines": ingest.ingest_station_first_lines,
     "validate_station_lines": ingest.validate_station_lines,
     "csv_positional_table": ingest.csv_positional_table,
     "calls_table_from_stream": topic.calls_table_from_stream,
@@ -20,6 +22,9 @@ JOBS = {
     "station_logs_to_jdbc": records.station_logs_to_jdbc,
     "project_key_one": records.project_key_one,
     "calls_per_station": records.calls_per_station,
+    "station_peak_load": stations.station_peak_load,
+    "station_outages": stations.station_outages,
+    "station_moves": stations.station_moves,
     "longest_call_per_station": longest.longest_call_per_station,
     "longest_call_per_station_on_time": longest.longest_call_per_station_on_time,
     "longest_call_report": longest.longest_call_report,

@@ -30,6 +30,13 @@ def ingest_calls_short(spark: SparkSession, data_dir: str, mode: str = "lenient"
     return lines.parse_lines(feed, "short", mode=mode)
 
 
+def ingest_station_first_lines(spark: SparkSession, data_dir: str,
+                               mode: str = "lenient") -> DataFrame:
+    """Every line of the station-first feed with ``ok`` and its typed fields."""
+    feed = read_table(spark, data_dir, "station_first_lines")
+    return lines.parse_lines(feed, "station_first", mode=mode)
+
+
 def validate_station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full-layout lines that do not parse, with ``fields`` or ``number``."""
     feed = read_table(spark, data_dir, "station_lines")
@@ -77,6 +84,10 @@ SELECT seq, ok, station_id, call_index, call_out, call_in, call_time, call_type,
 FROM ({sqlparts.parsed_lines('station_lines', 'full')})
 """
 
+INGEST_STATION_FIRST_LINES_SQL = (
+    "SELECT seq, ok, station_id, call_index, call_out, call_in, call_time, call_type, duration "
+    f"FROM ({sqlparts.parsed_lines('station_first_lines', 'station_first')})")
+
 INGEST_CALLS_SHORT_SQL = f"""
 SELECT seq, ok, call_index, call_out, call_in, call_time, call_type
 FROM ({sqlparts.parsed_lines('short_lines', 'short')})

@@ -17,6 +17,7 @@ FEED_SCHEMAS = {
     "station_logs": schema.STATION_LOG,
     "station_lines": schema.TEXT_FEED,
     "short_lines": schema.TEXT_FEED,
+    "station_first_lines": schema.TEXT_FEED,
     "word_lines": schema.TEXT_FEED,
     "topic_messages": schema.TOPIC_MESSAGE,
 }

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("station_logs", "station_lines", "short_lines", "topic_messages", "word_lines")
+TABLES = ("station_logs", "station_lines", "short_lines", "station_first_lines", "topic_messages", "word_lines")
 
 
 def data_root() -> str:

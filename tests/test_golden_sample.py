@@ -1,111 +1,149 @@
-"""The 12-line sample feed, with results worked out by hand."""
+"""A small feed made up for these tests, with results worked out by hand."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 import pytest
 
-from callstream.plans import counts, longest, talk_time
-
-# A made-up sample feed: phone numbers and times are invented for the test.
-T0 = 1590329000000
-# call_index, caller, station, time offset (ms), outcome, duration; callee is fixed
-SAMPLE = [
-    (0, "15889963611", "1", 154557, "success", 2000),
-    (1, "15889963611", "1", 155557, "success", 3000),
-    (2, "15889963611", "1", 156557, "success", 1000),
-    (3, "15889963615", "1", 156557, "success", 7000),
-    (4, "15889963612", "1", 158557, "success", 5000),
-    (5, "15889963611", "1", 158557, "success", 5000),
-    (6, "15889963612", "1", 199001, "success", 3000),
-    (7, "15889963611", "2", 154557, "fail", 4000),
-    (8, "15889963613", "3", 154557, "fail", 5000),
-    (9, "15889963611", "3", 154557, "fail", 7000),
-    (10, "15889963614", "5", 154557, "fail", 8000),
-    (11, "15889963615", "5", 154557, "fail", 9000),
+from callstream.plans import counts, ingest, longest, stations, talk_time
+
+T0 = 1767225600000  # 2026-01-01, the start of a window
+ANN, BEN, CAT, DESK = "70001", "70002", "70003", "70099"
+# caller, station, start in ms after T0, outcome, duration; the place in the list is
+# the arrival number.  The second call of 70 ties with the first; the call of 99
+# arrives when a later call has closed both its windows.
+CALLS = [
+    (ANN, "41", 2_000, "success", 40),
+    (BEN, "41", 4_900, "success", 70),
+    (ANN, "41", 5_000, "fail", 900),
+    (CAT, "42", 7_500, "success", 15),
+    (BEN, "41", 8_000, "success", 70),
+    (ANN, "42", 31_000, "success", 5),
+    (CAT, "42", 7_900, "success", 99),
+    (ANN, "41", 29_500, "success", 12),
+    (BEN, "42", 33_000, "busy", 1),
 ]
-CALLEE = "13420983411"
 
 
 @pytest.fixture(scope="module")
 def sample_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("sample")
-    t0 = datetime(2020, 5, 24, tzinfo=timezone.utc)
-    full = [(i, t0 + timedelta(seconds=i), f"{i},{out},{CALLEE},{st},{T0 + off},{kind},{d}")
-            for i, out, st, off, kind, d in SAMPLE]
-    # the short feed carries the call time as its arrival time
-    short = [(i, datetime.fromtimestamp((T0 + off) / 1000, tz=timezone.utc),
-              f"{i},{out},{CALLEE},{T0 + off},{kind}") for i, out, st, off, kind, d in SAMPLE]
-    schema = "seq long, arrival_ts timestamp, value string"
-    spark.createDataFrame(full, schema).write.parquet(str(folder / "station_lines.parquet"))
-    spark.createDataFrame(short, schema).write.parquet(str(folder / "short_lines.parquet"))
+    at = lambda ms: datetime.fromtimestamp((T0 + ms) / 1000, tz=timezone.utc)
+    full = [(i, at(t), f"{i},{out},{DESK},{st},{T0 + t},{kind},{d}")
+            for i, (out, st, t, kind, d) in enumerate(CALLS)]
+    short = [(i, at(t), f"{i},{out},{DESK},{T0 + t},{kind}")
+             for i, (out, _, t, kind, _) in enumerate(CALLS)]
+    typed = [(i, st, i, out, DESK, T0 + t, kind, d, at(t))
+             for i, (out, st, t, kind, d) in enumerate(CALLS)]
+    # a redelivered copy, a call without a duration and one without a caller
+    typed += [typed[4], (20, "41", 20, ANN, DESK, T0 + 28_000, "success", None, at(28_000)),
+              (21, "41", 21, None, DESK, T0 + 29_000, "success", 3, at(29_000))]
+    text = "seq long, arrival_ts timestamp, value string"
+    for name, rows, schema in (
+            ("station_lines", full, text), ("short_lines", short, text),
+            ("station_logs", typed, "seq long, station_id string, call_index int, call_out string, "
+             "call_in string, call_time long, call_type string, duration long, arrival_ts timestamp")):
+        spark.createDataFrame(rows, schema).write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
 
-def windows_of(df, value="duration"):
-    return {(r["station_id"], r["window_start"] - T0): r[value] for r in df.collect()}
+def windows_of(df, value="duration", key="station_id"):
+    return {(r[key], r["window_start"] - T0): r[value] for r in df.collect()}
+
+
+ON_TIME = {("41", -5_000): 70, ("41", 0): 70, ("41", 5_000): 70, ("41", 20_000): 12,
+           ("41", 25_000): 12, ("42", 0): 15, ("42", 5_000): 15, ("42", 25_000): 5, ("42", 30_000): 5}
 
 
 def test_longest_call_per_station(spark, sample_dir):
     got = windows_of(longest.longest_call_per_station(spark, sample_dir))
-    assert got == {("1", 145000): 2000, ("1", 150000): 7000, ("1", 155000): 7000,
-                   ("1", 190000): 3000, ("1", 195000): 3000}
+    assert got == ON_TIME | {("42", 0): 99, ("42", 5_000): 99}
 
 
-def test_winner_is_the_whole_record(spark, sample_dir):
-    rows = {r["window_start"] - T0: r for r in
+def test_the_later_of_equals_wins_with_its_whole_record(spark, sample_dir):
+    rows = {(r["station_id"], r["window_start"] - T0): r for r in
             longest.longest_call_per_station(spark, sample_dir).collect()}
-    w = rows[150000]
-    assert (w["call_out"], w["call_in"], w["call_time"], w["window_end"] - T0) == \
-        ("15889963615", CALLEE, T0 + 156557, 160000)
+    first, both = rows["41", -5_000], rows["41", 0]
+    assert first["call_time"] == T0 + 4_900 and both["call_time"] == T0 + 8_000
+    assert (both["call_out"], both["call_in"], both["window_end"]) == (BEN, DESK, T0 + 10_000)
+
 
+def test_the_late_call_is_left_out(spark, sample_dir):
+    assert windows_of(longest.longest_call_per_station_on_time(spark, sample_dir)) == ON_TIME
+    late = longest.late_call_pairs(spark, sample_dir).collect()
+    assert {(r["seq"], r["window_start"] - T0, r["watermark"] - T0) for r in late} \
+        == {(6, 0, 28_000), (6, 5_000, 28_000)}
 
-def test_no_late_success_in_the_sample(spark, sample_dir):
-    assert longest.late_call_pairs(spark, sample_dir).count() == 0
-    on_time = windows_of(longest.longest_call_per_station_on_time(spark, sample_dir))
-    assert on_time == windows_of(longest.longest_call_per_station(spark, sample_dir))
+
+def test_on_time_over_typed_records(spark, sample_dir):
+    # copies change nothing, and a call without a duration loses to any other
+    got = windows_of(longest.longest_call_on_time_typed(spark, sample_dir))
+    assert got == ON_TIME
 
 
 def test_report_has_two_lines(spark, sample_dir):
-    r = {x["window_start"] - T0: x["report"]
-         for x in longest.longest_call_report(spark, sample_dir).collect()}
-    first, second = r[150000].split("\n")
-    assert str(T0 + 150000) in first and str(T0 + 160000) in first
-    for value in ("1", "15889963615", CALLEE, "7000", str(T0 + 156557)):
-        assert value in second
+    reports = longest.longest_call_report(spark, sample_dir).where("station_id = '41'").collect()
+    first, second = {r["window_start"] - T0: r["report"] for r in reports}[0].split("\n")
+    assert str(T0) in first and str(T0 + 10_000) in first
+    assert all(value in second for value in ("41", BEN, DESK, "70", str(T0 + 8_000)))
 
 
 def test_talk_time_by_caller(spark, sample_dir):
-    got = {r["sid"][-3:]: r["total_duration"]
-           for r in talk_time.talk_time_by_caller(spark, sample_dir).collect()}
-    assert got == {"611": 11000, "612": 8000, "615": 7000}
+    got = {r["sid"]: r["total_duration"] for r in
+           talk_time.talk_time_by_caller(spark, sample_dir).collect()}
+    assert got == {ANN: 57, BEN: 140, CAT: 114}
+
 
+def test_every_total_is_retracted_before_the_next(spark, sample_dir):
+    rows = talk_time.talk_time_changelog(spark, sample_dir).orderBy("seq", "is_add").collect()
+    assert [("+" if r["is_add"] else "-", r["sid"], r["total_duration"]) for r in rows] == [
+        ("+", ANN, 40), ("+", BEN, 70), ("+", CAT, 15), ("-", BEN, 70), ("+", BEN, 140),
+        ("-", ANN, 40), ("+", ANN, 45), ("-", CAT, 15), ("+", CAT, 114), ("-", ANN, 45), ("+", ANN, 57)]
+    adds = talk_time.talk_time_adds(spark, sample_dir).orderBy("seq").collect()
+    assert [r["total_duration"] for r in adds] == [40, 70, 15, 140, 45, 114, 57]
 
-def test_talk_time_adds_are_every_intermediate_total(spark, sample_dir):
-    got = [(r["sid"][-3:], r["total_duration"]) for r in
-           talk_time.talk_time_adds(spark, sample_dir).orderBy("seq").collect()]
-    assert got == [("611", 2000), ("611", 5000), ("611", 6000), ("615", 7000),
-                   ("612", 5000), ("611", 11000), ("612", 8000)]
 
+def test_calls_without_a_caller_are_a_group(spark, sample_dir):
+    got = {r["call_out"]: r["total_duration"] for r in
+           talk_time.success_duration_by_caller(spark, sample_dir).collect()}
+    assert got == {ANN: 57, BEN: 210, CAT: 114, None: 3}  # the copy counts here
 
-def test_talk_time_changelog_retracts_before_adding(spark, sample_dir):
-    rows = talk_time.talk_time_changelog(spark, sample_dir).orderBy("seq", "is_add").collect()
-    assert len(rows) == 11
-    retracts = [(r["sid"][-3:], r["total_duration"]) for r in rows if not r["is_add"]]
-    assert retracts == [("611", 2000), ("611", 5000), ("611", 6000), ("612", 5000)]
+
+def test_positional_table(spark, sample_dir):
+    table = ingest.csv_positional_table(spark, sample_dir)
+    assert [t for _, t in table.dtypes] == ["int", "string", "string", "int", "string", "string", "bigint"]
+    assert tuple(table.where("f1 = 3").first()) == (3, CAT, DESK, 42, str(T0 + 7_500), "success", 15)
+
+
+SLIDING = {("success", -5_000): 2, ("success", 0): 5, ("success", 5_000): 3, ("success", 20_000): 1,
+           ("success", 25_000): 2, ("success", 30_000): 1, ("fail", 0): 1, ("fail", 5_000): 1,
+           ("busy", 25_000): 1, ("busy", 30_000): 1}
 
 
 @pytest.mark.parametrize("job, expected", [
     (counts.outcome_count_tumbling_5s,
-     {("success", 150000): 1, ("success", 155000): 5, ("success", 195000): 1,
-      ("fail", 150000): 5}),
+     {("success", 0): 2, ("success", 5_000): 3, ("success", 25_000): 1, ("success", 30_000): 1,
+      ("fail", 5_000): 1, ("busy", 30_000): 1}),
     (counts.outcome_count_tumbling_10s,
-     {("success", 150000): 6, ("success", 190000): 1, ("fail", 150000): 5}),
-    (counts.outcome_count_sliding,
-     {("success", 145000): 1, ("success", 150000): 6, ("success", 155000): 5,
-      ("success", 190000): 1, ("success", 195000): 1, ("fail", 145000): 5,
-      ("fail", 150000): 5}),
+     {("success", 0): 5, ("success", 20_000): 1, ("success", 30_000): 1, ("fail", 0): 1,
+      ("busy", 30_000): 1}),
+    (counts.outcome_count_sliding, SLIDING),
+    (counts.outcome_count_sliding_event_time, SLIDING | {("success", 0): 4, ("success", 5_000): 2}),
 ])
 def test_outcome_counts(spark, sample_dir, job, expected):
-    got = {(r["call_type"], r["window_start"] - T0): r["calls"]
-           for r in job(spark, sample_dir).collect()}
-    assert got == expected
+    assert windows_of(job(spark, sample_dir), "calls", "call_type") == expected
+
+
+def test_station_jobs(spark, tmp_path):
+    # station, caller, start, outcome, duration; a call ends before one that starts then
+    calls = [("a", "x", 0, "success", 10), ("a", "y", 5, "success", 10), ("a", "z", 10, "success", 9),
+             ("a", "x", 40, "fail", 0), ("a", "x", 60, "success", 1), ("b", "x", 20, None, None),
+             ("b", "y", 30, "fail", 0), ("a", "y", 30, "success", 1)]
+    rows = [(i, *call) for i, call in enumerate(calls)]
+    rows += [rows[0], (50, None, "x", 100, "success", 5)]
+    (spark.createDataFrame(rows, "seq long, station_id string, call_out string, call_time long, "
+                                 "call_type string, duration long")
+     .write.parquet(str(tmp_path / "station_logs.parquet")))
+    got = lambda job: sorted(map(tuple, job(spark, str(tmp_path), range_ms=16).collect()))
+    assert got(stations.station_peak_load) == [("a", 2, 5)]
+    assert got(stations.station_outages) == [("a", 60, 100, 0), ("b", 20, 100, 2)]
+    assert got(stations.station_moves) == [("a", "b", 2, 2), ("b", "a", 2, 2)]

@@ -28,7 +28,7 @@ def test_good_full_line_keeps_strings_as_written(feed):
     "1,a,b,s,1000,success,",           # trailing comma drops the empty duration
     "x,a,b,s,1000,success,5",          # counter not a number
     " 1,a,b,s,1000,success,5",         # space before the counter
-    "15889963611,a,b,s,1000,success,5",  # counter overflows 32 bits
+    "98765432109,a,b,s,1000,success,5",  # counter overflows 32 bits
     "1,a,b,s,1000.0,success,5",        # '.0' on the time
     "1,a,b,s,1000,success,5ms",        # unit after the duration
     "1,a,b,s,1000,success,5\r",        # carriage return
@@ -55,7 +55,7 @@ def test_number_forms(feed, line, index, time_, duration):
 
 def test_short_layout(feed):
     r = parse(feed, ["1,a,b,1000,success", "1,a,b,1000,success,extra", "1,,b,1000,success",
-                     "1,a,b", "1,a,b,1000,", "x,a,b,1000,success", "15889963611,a,b,1000,success",
+                     "1,a,b", "1,a,b,1000,", "x,a,b,1000,success", "98765432109,a,b,1000,success",
                      "1,a,b,1000,,more"], "short")
     assert [r[i]["ok"] for i in range(8)] == [True, True, True, False, False, False, False, True]
     assert r[2]["call_out"] == "" and r[7]["call_type"] == ""
