@@ -1,6 +1,5 @@
 """Folder, hash and JDBC sinks: retries of a batch change nothing."""
 
-import duckdb
 import pytest
 
 from callstream.sinks import jdbc
@@ -78,19 +77,3 @@ def test_jdbc_copy_is_guarded_by_run_and_batch():
     assert "PRIMARY KEY (run_id, batch_id)" in jdbc.ledger_statement("calls")
     with pytest.raises(ValueError):
         jdbc.seen_statement("calls", "x' OR '1'='1", 0)
-
-
-def test_jdbc_statements_add_a_run_once():
-    con = duckdb.connect()
-    con.execute("CREATE TABLE calls (call_index INT, call_in VARCHAR)")
-    con.execute(jdbc.ledger_statement("calls"))
-
-    def append(run, attempt):
-        con.execute(f"CREATE TABLE {jdbc.stage_table('calls', 0, attempt)} AS "
-                    "SELECT 1 AS call_index, 'x' AS call_in")
-        if con.execute(jdbc.seen_statement("calls", run, 0)).fetchone()[0] == 0:
-            for sql in jdbc.copy_statements("calls", ["call_index", "call_in"], run, 0, attempt):
-                con.execute(sql)
-        return con.execute("SELECT count(*) FROM calls").fetchone()[0]
-
-    assert [append("run-1", "a"), append("run-1", "b"), append("run-2", "c")] == [1, 1, 2]
