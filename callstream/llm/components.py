@@ -12,8 +12,8 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to the smallest node near it."""
     both = links.union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-    return (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-            .distinct())
+    return (both.where("b > a").join(least, "a")
+            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def write_token_files(spark: SparkSession, data_dir: str, tokenizers: str | None
     one under the shared checkpoint folder."""
     definition = wordtable.read_definition(tokenizer_file(tokenizers, "byte_bpe_50k.json"))
     folder = folder or run_folder(spark, "token-files")
-    files = tokenfiles.write_token_files(read_table(spark, data_dir, "documents"), folder, definition)
+    docs = read_table(spark, data_dir, "documents")
+    files = tokenfiles.write_token_files(docs, folder, definition)
     return tokenfiles.read_token_files(files, folder)
 
 

@@ -216,8 +216,9 @@ def training_sample(docs: DataFrame, rows: int = TRAIN_DOCS,
         "languages", F.count(F.lit(1)).over(Window.partitionBy())))
     # about twice the rows wanted pass this limit, however large the corpus
     key = F.col("h") * F.col("count")
-    picked = (labelled.join(sizes, "lang").where(key * F.col("languages") < 2 * rows * float(1 << 40))
-              .select("lang", "text", key.alias("key")).orderBy("key", "text").limit(rows).collect())
+    few = key * F.col("languages") < 2 * rows * float(1 << 40)
+    picked = (labelled.join(sizes, "lang").where(few).select("lang", "text", key.alias("key"))
+              .orderBy("key", "text").limit(rows).collect())
     return [r["text"].encode() for r in picked], [r["lang"] for r in picked]
 
 

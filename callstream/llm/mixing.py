@@ -153,7 +153,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     whole_text = F.col("_row.text")
     whole = F.when(F.col("size") > 0, F.expr("(taken - extra) div size")).otherwise(0)
     times = F.array_repeat(F.lit(False), whole.cast("int"))
-    cut = F.when(F.col("extra") > 0, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    cut = F.array_repeat(F.lit(True), F.when(F.col("extra") > 0, 1).otherwise(0))
     words = F.regexp_extract_all(whole_text, F.lit(SPACED_WORD), F.lit(0))
     first = F.array_join(F.slice(words, 1, F.greatest(F.col("extra"), F.lit(1)).cast("int")), "")
     text = F.when(F.col("_cut") & (F.col("extra") < F.col("size")), first).otherwise(whole_text)

@@ -107,7 +107,8 @@ def _cut(texts: list[bytes], first: int) -> tuple[np.ndarray, ...]:
     starts, counts = starts[inside[starts]], counts[inside[starts]]
     owner = np.searchsorted(ends, starts, side="right")
     return (owner + first, starts - (ends[owner] - np.array([len(t) for t in texts])[owner]),
-            counts, anchor[starts] - starts, mix(hashes[anchor[starts]]))  # anchors have small hashes
+            counts, anchor[starts] - starts,
+            mix(hashes[anchor[starts]]))  # mixed again, since anchors have small hashes
 
 
 def sort_suffixes(text: np.ndarray, hashes: PrefixHashes, starts: np.ndarray,
@@ -326,14 +327,15 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
         # which fragments are shared is a note to the block itself
         block = key[0].as_py()
         return answer_rows(
-            block, [*full, parts + block % parts], [*[columns[:, p].tobytes() for p in picks], None],
+            block, [*full, parts + block % parts],
+            [*[columns[:, p].tobytes() for p in picks], None],
             [*[b"".join([fragments[i] for i in p]) for p in picks], np.packbits(runs).tobytes()])
 
     def find_holders(table: pa.Table) -> pa.Table:
         if table.column("_part")[0].as_py() >= parts:
             return table
         fragments, columns = [], []
-        for sizes, data in zip(table.column("_sizes").to_pylist(), table.column("_data").to_pylist()):
+        for sizes, data in zip(*[table.column(c).to_pylist() for c in ("_sizes", "_data")]):
             columns.append(np.frombuffer(sizes, np.int64).reshape(3, -1))
             ends = np.cumsum(columns[-1][0] + LENGTH - 1).tolist()
             fragments += [data[a:z] for a, z in zip([0, *ends], ends)]
@@ -396,5 +398,5 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
     """What ``remove_repeats`` does to each document, with a SHA-256 of the rest."""
-    return remove_repeats(docs.select("doc_id", "text")).select("doc_id", "n_bytes", "n_removed", "n_spans",
-                                       F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_repeats(docs.select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

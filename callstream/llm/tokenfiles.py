@@ -103,7 +103,8 @@ def file_bytes(doc_ids: list[int | None], ids: list[bytes], kind: str) -> list[b
     width = np.dtype(kind).itemsize
     named = Ascending.encode(np.array([d for d in doc_ids if d is not None], np.int64)).to_bytes()
     ends = Ascending.encode(np.cumsum([len(i) // width for i in ids])).to_bytes()
-    return [struct.pack(HEAD, NAME, width, doc_ids.count(None), len(named), len(ends)), named, ends, *ids]
+    head = struct.pack(HEAD, NAME, width, doc_ids.count(None), len(named), len(ends))
+    return [head, named, ends, *ids]
 
 
 def read_file(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:

@@ -39,7 +39,8 @@ RUN = "key_range int, lines binary"
 def record_id(page_id: int) -> str:
     """A record's URI: a UUID that holds the 64-bit page_id."""
     number = page_id % 2**64
-    return f"urn:uuid:{UUID(int=0x70616765 << 96 | (number >> 48) << 80 | 0x8000_8000 << 48 | number % 2**48)}"
+    value = 0x70616765 << 96 | (number >> 48) << 80 | 0x8000_8000 << 48 | number % 2**48
+    return f"urn:uuid:{UUID(int=value)}"
 
 
 def page_of(record: str) -> int:
@@ -195,7 +196,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                 while record and offset < ARCHIVE_BYTES:
                     page_id, url, refers_to, html, _ = record
                     digest = b32encode(sha1(html).digest()).decode()
-                    data = gzip_member(make_record(page_id, url, html, len(html), digest, refers_to))
+                    data = gzip_member(
+                        make_record(page_id, url, html, len(html), digest, refers_to))
                     out.write(data)
                     entry = {"page_id": page_id, "url": url, "digest": digest,
                              "filename": name, "offset": offset, "length": len(data)}

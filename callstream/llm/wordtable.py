@@ -95,7 +95,8 @@ def replace_text(docs: DataFrame, definition: str, added: str,
     kept, parts = docs.drop("text").columns, partitions(spark)
     shared, kind = spark.sparkContext.broadcast(definition), id_type(definition)
     rows = docs.select(F.struct(*[F.col(c) for c in kept]).alias("_row"),
-                       F.col("text").alias("_text"), F.monotonically_increasing_id().alias("_place"))
+                       F.col("text").alias("_text"),
+                       F.monotonically_increasing_id().alias("_place"))
     row_type = rows.schema["_row"].dataType
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -114,9 +115,9 @@ def replace_text(docs: DataFrame, definition: str, added: str,
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, check, _, _, words in blocks(batches):
             full = [i for i, part in enumerate(words) if part]
+            data = [b"\n".join(words[i]) for i in full]
             yield pa.RecordBatch.from_arrays(
-                as_rows(block, full, check, [None] * len(full), [b"\n".join(words[i]) for i in full]),
-                names)
+                as_rows(block, full, check, [None] * len(full), data), names)
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, check, batch, texts, _ in blocks(batches):
@@ -133,7 +134,8 @@ def replace_text(docs: DataFrame, definition: str, added: str,
             for words in batch.column("_data").to_pylist():
                 words = words.split(b"\n")
                 new = [w for w in words if w not in known]
-                found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+                found = tokenizer.encode_batch_fast([w.decode() for w in new],
+                                                    add_special_tokens=False)
                 known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(new, found))
                 ids = [known[w] for w in words]
                 counts.append(np.fromiter(map(len, ids), "<u4", len(ids)).tobytes())
