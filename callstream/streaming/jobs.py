@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from callstream.operators import windows
 from callstream.operators.lateness import DELAY_MS
 from callstream.operators.words import explode_words
 from callstream.sources import lines
@@ -237,13 +236,6 @@ def ingest_batch_writer(table_dir: str, quarantine_dir: str, layout: str = "full
     return write
 
 
-__all__ = [
-    "longest_call_stream", "outcome_count_stream", "with_processing_time", "talk_time_sql_stream", "word_count_stream",
-    "talk_time_changelog_stream", "running_word_count_stream", "start_to_folder",
-    "start_foreach_batch", "start_to_console", "ingest_batch_writer",
-]
-
-
 def calls_table_stream(messages: DataFrame, view: str = "topic_calls") -> DataFrame:
     """Parse a message stream in the station-first layout into typed calls and
     register the continuously appended table as ``view``; tombstones and
