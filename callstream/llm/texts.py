@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 from callstream.session import checkpoint_root
 
+T = TypeVar("T")
+
 #: A word is a run of characters other than ASCII white space; the same rule as
 #: ``bytes.split()`` applies to UTF-8.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,6 +40,16 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str,
             yield batch.slice(start, step)
 
 
+def kept(name: str, make: Callable[[], T]) -> T:
+    """What ``make`` returns, made once by a Python worker and kept for its later
+    tasks.  It hangs on the interpreter, since functions that are shipped by value
+    get new globals with every task."""
+    store = sys.__dict__.setdefault("_kept_by_callstream", {})
+    if name not in store:
+        store[name] = make()
+    return store[name]
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read back, so that
     later stages neither recompute them nor depend on any one executor."""

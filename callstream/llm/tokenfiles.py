@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 
 from callstream.llm.eliasfano import Ascending
 from callstream.llm.storage import new_file, open_file
-from callstream.llm.texts import partitions, pieces, saved
+from callstream.llm.texts import kept, partitions, pieces, saved
 from callstream.llm.wordtable import id_pieces, id_type, load_tokenizer
 
 NAME = b"TOKENS1\n"
 HEAD = "<8sIIII"
 #: Token ids after which a file is closed and the next one begun.
 FILE_IDS = 16 << 20
-#: Distinct pieces of text whose ids a task remembers.
-REMEMBERED = 500_000
+#: Distinct pieces of text whose ids a Python worker remembers, about 250 MB.
+REMEMBERED = 1_000_000
 #: Pieces tokenized in one go.
 TOGETHER = 500
 #: Where a single space isn't the start of a word.
@@ -128,24 +128,24 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
     counts as empty; null doc_ids come first; repeated doc_ids follow each other.
     """
     shared, kind = docs.sparkSession.sparkContext.broadcast(definition), id_type(definition)
-    end = np.array([end_id], kind).tobytes()
+    end, name = np.array([end_id], kind).tobytes(), f"pieces-{crc32(definition.encode())}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part, number, doc_ids, ids, size = None, 0, 0, [], [], 0
 
         def close() -> pa.RecordBatch:
-            name = f"tokens-{part:06d}-{number:04d}.bin"
-            with new_file(folder, name) as out:
+            file = f"tokens-{part:06d}-{number:04d}.bin"
+            with new_file(folder, file) as out:
                 for section in file_bytes(doc_ids, ids, kind):
                     out.write(section)
-            row = {"part": part, "number": number, "file": name, "n_docs": len(ids),
+            row = {"part": part, "number": number, "file": file, "n_docs": len(ids),
                    "n_ids": size // len(end)}
             return pa.RecordBatch.from_pylist([row], pa.schema(
                 [("part", pa.int32()), ("number", pa.int32()), ("file", pa.string()),
                  ("n_docs", pa.int64()), ("n_ids", pa.int64())]))
 
         for batch in pieces(batches, "text", 4 << 20):
-            coder = coder or RepeatedPieces(shared.value)
+            coder = coder or kept(name, lambda: RepeatedPieces(shared.value))
             part = batch.column("part")[0].as_py()
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for doc_id, found in zip(batch.column("doc_id").to_pylist(), coder.ids(texts)):
