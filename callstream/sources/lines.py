@@ -99,11 +99,6 @@ def parse_number(text: Column, kind: str) -> Column:
             .when(text.rlike(ANY_SCRIPT_NUMBER), ascii_digits(text).try_cast(t)))
 
 
-def field_count(value: Column) -> Column:
-    """Number of fields once trailing empty fields are dropped."""
-    return F.size(F.split(F.regexp_replace(value, r",+\z", ""), ",", -1))
-
-
 def has_fields(parts: Column, n: int) -> Column:
     """Whether at least ``n`` fields remain once trailing empty fields are
     dropped, i.e. some field at position ``n`` or later is not empty."""
