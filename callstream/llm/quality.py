@@ -80,13 +80,19 @@ def text_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def binomial_tail(n: int, k: int, p: float) -> float:
-    """P(X <= k) for X ~ Binomial(n, p), exactly summed."""
-    if k >= n:
+    """P(X <= k) for X ~ Binomial(n, p), added up from k down until nothing more
+    counts, which takes few steps however large n is."""
+    if k >= n or k > n * p + 8 * math.sqrt(n * p * (1 - p)) + 8:
         return 1.0
-    terms = [math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1)
-             + i * math.log(p) + (n - i) * math.log1p(-p) for i in range(k + 1)]
-    top = max(terms)
-    return min(1.0, math.exp(top) * math.fsum(math.exp(t - top) for t in terms))
+    term = math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+                    + k * math.log(p) + (n - k) * math.log1p(-p))
+    total = 0.0
+    for i in range(k, -1, -1):
+        total += term
+        if i < n * p and term < total * 1e-17:
+            break
+        term *= i / (n - i + 1) * (1 - p) / p
+    return min(1.0, total)
 
 
 def choose_cutoff(cutoffs: tuple[float, ...], good: list[int], good_rejected: list[int],

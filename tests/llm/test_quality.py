@@ -26,9 +26,11 @@ def test_statistics(odd_docs):
 
 
 def test_binomial_tail_is_exact():
-    for n, k, p in [(10, 0, 0.05), (50, 3, 0.05), (20, 19, 0.9), (5, 5, 0.5)]:
+    for n, k, p in [(10, 0, 0.05), (50, 3, 0.05), (20, 19, 0.9), (5, 5, 0.5), (400, 30, 0.05),
+                    (400, 90, 0.05), (300, 0, 0.05)]:
         want = sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1))
         assert quality.binomial_tail(n, k, p) == pytest.approx(want)
+    assert quality.binomial_tail(10**9, 5 * 10**7, 0.05) == pytest.approx(0.5, abs=1e-3)
 
 
 def test_cutoff_spares_good_documents():
