@@ -29,7 +29,7 @@ TRAIN_DOCS, TRAIN_CHARS = 4000, 512
 #: Stretches that go through the network together.
 LANES = 4096
 #: Bytes of text that a task holds as numbers at a time.
-PIECE = 2 << 20
+PIECE = 1 << 19
 PAD = 256
 
 

@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from callstream.llm.texts import byte_texts, partitions
+from callstream.llm.texts import byte_texts, free_memory, partitions
 
 LENGTH, GRAM = 50, 19
 #: Bytes of text in a block, and those that are hashed at a time.
-BLOCK_BYTES, HASHED_BYTES = 4 << 20, 1 << 20
+BLOCK_BYTES, HASHED_BYTES = 4 << 20, 1 << 18
 #: Groups of anchors that a task works off one after the other, to hold few at a time.
 GROUPS = 8
 BASE = 0x9E3779B97F4A7C15
@@ -73,13 +73,8 @@ def mix(hashes: np.ndarray) -> np.ndarray:
 def cut_fragments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """The fragments of some texts: text number, start, number of passages,
     place of the anchor in the fragment, and the anchor's hash."""
-    found, first, size = [], 0, 0
-    for i, text in enumerate([*texts, b""]):
-        size += len(text)
-        if size >= HASHED_BYTES or i == len(texts):
-            found.append(_cut(texts[first:i + 1], first))
-            first, size = i + 1, 0
-    return tuple(np.concatenate(column) for column in zip(*found))
+    found = [_cut(texts[first:last], first) for first, last in some_texts(texts)]
+    return tuple(np.concatenate(column) for column in zip(*(found or [_cut([], 0)])))
 
 
 def _cut(texts: list[bytes], first: int) -> tuple[np.ndarray, ...]:
@@ -269,6 +264,26 @@ class Block:
         return which, numbers, first
 
 
+def some_texts(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+    """First and last number of texts that are worked on together."""
+    first, size = 0, 0
+    for i, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= HASHED_BYTES or i == len(texts):
+            yield first, i
+            first, size = i, 0
+
+
+def cut_out(text: bytes, starts: np.ndarray) -> tuple[int, int, int, bytes]:
+    """Length, bytes removed, stretches removed and the rest of a text that loses the
+    passages at ``starts``."""
+    breaks = np.flatnonzero(np.diff(starts) > LENGTH) + 1
+    froms = starts[np.concatenate([[0], breaks])].tolist() if len(starts) else []
+    tos = (starts[np.concatenate([breaks - 1, [-1]])] + LENGTH).tolist() if len(starts) else []
+    rest = b"".join(text[a:z] for a, z in zip([0, *tos], [*froms, len(text)]))
+    return len(text), len(text) - len(rest), len(froms), rest
+
+
 def answer_rows(block: int, parts: list[int], sizes: list, data: list) -> pa.Table:
     return pa.table([pa.array([block] * len(data), pa.int64()), pa.array(parts, pa.int32()),
                      pa.array(sizes, pa.binary()), pa.array(data, pa.binary())], NAMES)
@@ -326,6 +341,7 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
         picks = [order[bounds[p]:bounds[p + 1]] for p in full]
         # which fragments are shared is a note to the block itself
         block = key[0].as_py()
+        free_memory()
         return answer_rows(
             block, [*full, parts + block % parts],
             [*[columns[:, p].tobytes() for p in picks], None],
@@ -341,6 +357,7 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
             fragments += [data[a:z] for a, z in zip([0, *ends], ends)]
         _, places, holders = np.concatenate(columns, axis=1)
         counts, answers = smallest_holders(fragments, places, holders)
+        free_memory()
         stops = np.cumsum([c.shape[1] for c in columns])
         ends = np.concatenate([[0], np.cumsum(counts)])
         sizes = [counts[a:z].astype(np.uint8).tobytes() for a, z in zip([0, *stops], stops)]
@@ -362,22 +379,21 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
         offsets[order] = np.cumsum(counts[order]) - counts[order]
         values = np.frombuffer(b"".join(held[p][1] for p in sorted(held)), np.int64)
 
-        windows = b.count[runs]
-        into = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-        alone = np.repeat(counts[which] == 1, windows)
-        holder = values[np.repeat(offsets[which], windows) + np.where(alone, 0, into)]
-        text = np.repeat(b.text[runs], windows)
-        gone = holder < b.ids[text]
-        starts, text = (np.repeat(b.start[runs], windows) + into)[gone], text[gone]
-        bounds = np.searchsorted(text, np.arange(len(b.texts) + 1)).tolist()
-        out = []
-        for i, whole in enumerate(b.texts):
-            here = starts[bounds[i]:bounds[i + 1]]
-            breaks = np.flatnonzero(np.diff(here) > LENGTH) + 1
-            froms = here[np.concatenate([[0], breaks])].tolist() if len(here) else []
-            tos = (here[np.concatenate([breaks - 1, [-1]])] + LENGTH).tolist() if len(here) else []
-            rest = b"".join(whole[a:z] for a, z in zip([0, *tos], [*froms, len(whole)]))
-            out.append((len(whole), len(whole) - len(rest), len(froms), rest))
+        runs, out = np.flatnonzero(runs), []
+        for first_text, last_text in some_texts(b.texts):
+            here = slice(*np.searchsorted(b.text[runs], [first_text, last_text]))
+            mine, fragment = runs[here], which[here]
+            windows = b.count[mine]
+            into = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+            alone = np.repeat(counts[fragment] == 1, windows)
+            holder = values[np.repeat(offsets[fragment], windows) + np.where(alone, 0, into)]
+            text = np.repeat(b.text[mine], windows)
+            gone = holder < b.ids[text]
+            starts, text = (np.repeat(b.start[mine], windows) + into)[gone], text[gone]
+            bounds = np.searchsorted(text, np.arange(first_text, last_text + 1)).tolist()
+            out += [cut_out(b.texts[i], starts[bounds[i - first_text]:bounds[i - first_text + 1]])
+                    for i in range(first_text, last_text)]
+        free_memory()
         columns = [pa.array(c, t) for c, t in zip(zip(*out), [*[pa.int64()] * 3, pa.binary()])]
         return pa.table([table.column("_row").take(pa.array(b.rank)), *columns], schema.names)
 

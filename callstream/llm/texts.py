@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Callable, Iterator
 from typing import TypeVar
@@ -38,6 +39,16 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str,
         step = max(1, batch.num_rows * max_bytes // max(size, 1))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
+    free_memory()
+
+
+def free_memory() -> None:
+    """Give back what a task no longer needs.  A Python worker lives on for other
+    tasks, and would keep as much memory as the greediest of them took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
 
 
 def kept(name: str, make: Callable[[], T]) -> T:
