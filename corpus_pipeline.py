@@ -36,9 +36,16 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    others = simhash.near_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates: that of the least doc_id, and
+    the first of those that share it.  Rows without a doc_id come last."""
+    path = run_folder(spark, "numbered")
+    # written down, because the numbers must be the same each time they are read
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    groups = simhash.near_groups(rows.select(place.alias("doc_id"), "text"))
+    others = groups.where("doc_id <> component_id").select("doc_id._row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
