@@ -98,16 +98,15 @@ def binomial_tail(n: int, k: int, p: float) -> float:
 def choose_cutoff(cutoffs: tuple[float, ...], good: list[int], good_rejected: list[int],
                   bad: list[int], bad_rejected: list[int], level: float) -> float | None:
     """The cutoff that best tells bad documents from good ones, among those shown
-    to reject fewer than ``FALSE_REJECTION`` of the good and more than that of
-    the bad; the most lenient of equals, None if there is none."""
+    to reject fewer than ``FALSE_REJECTION`` of the good, however rare the junk is
+    that it finds; the most lenient of equals, None if none does more good than harm."""
     best, gain = None, 0.0
     for cutoff, n, k, m, b in zip(cutoffs, good, good_rejected, bad, bad_rejected):
         if not n or not m:
             continue
-        spares_good = binomial_tail(n, k, FALSE_REJECTION) <= level
-        finds_bad = binomial_tail(m, m - b, 1 - FALSE_REJECTION) <= level
-        if spares_good and finds_bad and b / m - k / n >= gain:
-            best, gain = cutoff, b / m - k / n
+        better = b / m - k / n
+        if better > 0 and better >= gain and binomial_tail(n, k, FALSE_REJECTION) <= level:
+            best, gain = cutoff, better
     return best
 
 

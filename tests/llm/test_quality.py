@@ -38,7 +38,9 @@ def test_cutoff_spares_good_documents():
     assert choose([0, 0, 0], [100, 90, 90]) == 1
     assert choose([0, 0, 0], [90, 90, 10]) == 2  # the more lenient of equals
     assert choose([80, 4, 0], [100, 95, 50]) == 2  # 1 rejects too many good ones
-    assert choose([0, 0, 0], [2, 1, 0]) is None  # finds too few bad ones
+    assert choose([0, 0, 0], [2, 1, 0]) == 1  # rare junk counts too
+    assert choose([0, 0, 0], [0, 0, 0]) is None  # finds no bad ones
+    assert choose([5, 5, 5], [1, 1, 1]) is None  # as many good ones as bad
     assert quality.choose_cutoff((1,), [20], [0], [100], [100], 0.001) is None  # too few labels
 
 
