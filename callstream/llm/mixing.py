@@ -22,9 +22,10 @@ SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
 #: Words in a block.  Documents are read in order, so a small block cuts no more
 #: texts than a large one; it only makes the quotas finer.
 BLOCK_WORDS = 16
-#: Documents in a shard, and the most shards: the quota table has one row per
-#: source and shard.  Beyond that many documents the shards grow.
-SHARD_ROWS, MAX_SHARDS = 500, 10_000
+#: Blocks in a shard, so many that rounding its quota to whole blocks hardly counts,
+#: and the most shards of a source: the quota table has one row per source and shard.
+#: In sources with more words the shards grow.
+SHARD_BLOCKS, MAX_SHARDS = 4096, 10_000
 #: Relative weights, dealt to the sources in the order of their names.
 WEIGHTS = (5, 2, 1)
 
@@ -96,6 +97,15 @@ def source_targets(groups: DataFrame, share: float, weights: tuple[int, ...]) ->
                       share * F.sum("source_size").over(Window.partitionBy()))
 
 
+def deal(sized: DataFrame, shard_words: int) -> DataFrame:
+    """Add ``shard``: each source has as many as its own words fill."""
+    wanted = F.ceil(F.sum("size") / shard_words)
+    shards = sized.groupBy("source").agg(
+        F.greatest(F.lit(1), F.least(F.lit(MAX_SHARDS), wanted)).alias("_shards"))
+    return (join_on(sized, shards, ["source"])
+            .withColumn("shard", F.pmod("_order", "_shards").cast("int")).drop("_shards"))
+
+
 def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = WEIGHTS,
         block_words: int = BLOCK_WORDS, seed: int = 42) -> DataFrame:
     """Decide how many words of each document the mix takes.
@@ -107,12 +117,9 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = WEIGHTS,
     never taken; repeated rows count one by one.  Reruns agree, whatever the
     files and partitions.
     """
-    n_shards = F.least(F.lit(MAX_SHARDS), F.ceil(F.count(F.lit(1)) / SHARD_ROWS)).cast("int")
-    shards = docs.agg(n_shards.alias("n")).first()["n"] or 1
-    sized = saved(docs.select(
+    sized = deal(saved(docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"),
-        F.xxhash64(F.col("doc_id"), F.lit(seed)).alias("_order"))
-        .withColumn("shard", F.pmod(F.col("_order"), F.lit(shards)).cast("int")))
+        F.xxhash64(F.col("doc_id"), F.lit(seed)).alias("_order"))), SHARD_BLOCKS * block_words)
 
     groups = sized.groupBy("source", "shard").agg(F.sum("size").alias("group_size"))
     targets = source_targets(groups.withColumnRenamed("group_size", "size"), share, weights)
@@ -122,7 +129,9 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = WEIGHTS,
     quotas = apportion(join_on(groups, blocks, ["source"]), ["source"], ["shard"],
                        "group_size", "source_blocks", "quota")
 
-    line = (Window.partitionBy("source", "shard").orderBy("_order", "doc_id", "size")
+    # texts without words take no place in line, so any number of them can be spread
+    blank = F.when(F.col("size") == 0, F.col("_order"))
+    line = (Window.partitionBy("source", "shard", blank).orderBy("_order", "doc_id", "size")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     read = F.least(F.col("quota") * block_words, 2 * F.col("group_size"))
     rounds = F.when(F.col("group_size") > 0, F.floor(read / F.col("group_size"))).otherwise(0)

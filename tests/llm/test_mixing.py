@@ -53,6 +53,16 @@ def test_targets_and_words_taken(spark):
     assert sorted(map(str, again)) == sorted(map(str, got))
 
 
+def test_a_small_source_of_short_texts_reaches_its_target(spark):
+    docs = spark.range(20_000).selectExpr(
+        "id as doc_id", "if(id < 200, 'one two three', repeat('word ', 20)) as text",
+        "if(id < 200, 'small', 'large') as source")
+    got = mixing.mix(docs).groupBy("source").agg(F.sum("taken").alias("n"),
+                                                 F.first("target").alias("target"))
+    for row in got.collect():
+        assert abs(row["n"] - row["target"]) <= mixing.BLOCK_WORDS
+
+
 def test_mixed_documents_hold_the_words_taken(odd_docs):
     doubled = odd_docs.union(odd_docs)  # every row twice
     taken = mixing.mix(doubled).agg(F.sum("taken")).first()[0]
