@@ -274,12 +274,24 @@ def some_texts(texts: list[bytes]) -> Iterator[tuple[int, int]]:
             first, size = i, 0
 
 
-def cut_out(text: bytes, starts: np.ndarray) -> tuple[int, int, int, bytes]:
+def to_characters(text: bytes, start: int, stop: int) -> tuple[int, int]:
+    """A stretch widened by the rest of the UTF-8 characters that its ends go through."""
+    while start and text[start] & 0xC0 == 0x80:
+        start -= 1
+    while stop < len(text) and text[stop] & 0xC0 == 0x80:
+        stop += 1
+    return start, stop
+
+
+def cut_out(text: bytes, starts: np.ndarray,
+            whole_characters: bool = False) -> tuple[int, int, int, bytes]:
     """Length, bytes removed, stretches removed and the rest of a text that loses the
     passages at ``starts``."""
     breaks = np.flatnonzero(np.diff(starts) > LENGTH) + 1
     froms = starts[np.concatenate([[0], breaks])].tolist() if len(starts) else []
     tos = (starts[np.concatenate([breaks - 1, [-1]])] + LENGTH).tolist() if len(starts) else []
+    if whole_characters and froms:
+        froms, tos = zip(*[to_characters(text, a, z) for a, z in zip(froms, tos)])
     rest = b"".join(text[a:z] for a, z in zip([0, *tos], [*froms, len(text)]))
     return len(text), len(text) - len(rest), len(froms), rest
 
@@ -289,14 +301,17 @@ def answer_rows(block: int, parts: list[int], sizes: list, data: list) -> pa.Tab
                      pa.array(sizes, pa.binary()), pa.array(data, pa.binary())], NAMES)
 
 
-def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES,
+                   whole_characters: bool = False) -> DataFrame:
     """Remove from each document every byte inside a passage of LENGTH bytes that
     also occurs in a document with a smaller doc_id.
 
     Returns the other columns of ``docs``, n_bytes, n_removed, n_spans (stretches
     removed) and kept (the bytes that remain, laid end to end).  Passages are judged on the texts as
     they came.  A null text counts as empty; a null doc_id comes after all
-    others; rows with the same doc_id leave each other alone.
+    others; rows with the same doc_id leave each other alone.  With
+    ``whole_characters``, a character that a cut goes through is removed whole, so
+    what is kept of a valid text is valid.
     """
     tasks = partitions(docs.sparkSession)
     parts = GROUPS * tasks
@@ -391,8 +406,8 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
             gone = holder < b.ids[text]
             starts, text = (np.repeat(b.start[mine], windows) + into)[gone], text[gone]
             bounds = np.searchsorted(text, np.arange(first_text, last_text + 1)).tolist()
-            out += [cut_out(b.texts[i], starts[bounds[i - first_text]:bounds[i - first_text + 1]])
-                    for i in range(first_text, last_text)]
+            out += [cut_out(b.texts[i], starts[bounds[i - first_text]:bounds[i - first_text + 1]],
+                            whole_characters) for i in range(first_text, last_text)]
         free_memory()
         columns = [pa.array(c, t) for c, t in zip(zip(*out), [*[pa.int64()] * 3, pa.binary()])]
         return pa.table([table.column("_row").take(pa.array(b.rank)), *columns], schema.names)

@@ -51,11 +51,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out passages of earlier documents, and drop documents that have no
     word left."""
-    rest = suffixes.remove_repeats(docs)
-    # a cut may go through a character, whose other bytes go too
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    cut = rest.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(
-        F.col("kept").cast("string")))
+    rest = suffixes.remove_repeats(docs, whole_characters=True)
+    cut = rest.withColumn("text", F.col("kept").cast("string"))
     return with_text(cut.where(r"n_removed = 0 or text rlike '[^\\x20\\x09-\\x0D]'"),
                      docs.columns, F.col("text"))
 
