@@ -32,8 +32,6 @@ RULES = {
 #: any rule in any stratum breaks this.
 FALSE_REJECTION, ERROR = 0.05, 0.05
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
-#: The stratum that stands in for those with too few labels.
-ALL = "*"
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -112,12 +110,11 @@ def choose_cutoff(cutoffs: tuple[float, ...], good: list[int], good_rejected: li
 
 def cutoffs_for(rule: str, cutoffs: tuple[float, ...], labelled: DataFrame,
                 level: float) -> DataFrame:
-    """stratum and cutoff of one rule, from labelled documents (stratum, good and
-    the statistics), once for each stratum and once for all together."""
+    """The cutoff of one rule for each stratum, from its own labelled documents
+    (stratum, good and the statistics); infinite where none is shown to be safe."""
     above = [F.sum((F.expr(rule) > c).cast("long")).alias(f"above_{i}")
              for i, c in enumerate(cutoffs)]
-    counts = (labelled.withColumn("stratum", F.explode(F.array("stratum", F.lit(ALL))))
-              .groupBy("stratum", "good").agg(F.count(F.lit(1)).alias("n"), *above))
+    counts = labelled.groupBy("stratum", "good").agg(F.count(F.lit(1)).alias("n"), *above)
 
     def test(group: pd.DataFrame) -> pd.DataFrame:
         rows = {bool(r.good): r for r in group.itertuples()}
@@ -127,22 +124,17 @@ def cutoffs_for(rule: str, cutoffs: tuple[float, ...], labelled: DataFrame,
             args += [[row.n if row else 0] * len(cutoffs),
                      [getattr(row, f"above_{i}") if row else 0 for i in range(len(cutoffs))]]
         found = choose_cutoff(cutoffs, *args, level)
-        tested = bool(sides[0]) and (1 - FALSE_REJECTION) ** int(sides[0].n) <= level
         return pd.DataFrame({"stratum": [group["stratum"].iloc[0]],
-                             "cutoff": [math.inf if found is None else found]})[:int(tested)]
+                             "cutoff": [math.inf if found is None else found]})
 
     return counts.groupBy("stratum").applyInPandas(test, "stratum string, cutoff double")
 
 
 def apply_rule(rows: DataFrame, rule: str, cutoffs: DataFrame) -> DataFrame:
-    """Add to ``rejected`` what the rule rejects.  Strata without a cutoff of
-    their own, for want of labels, use that of all strata together."""
-    together = cutoffs.where(F.col("stratum") == ALL).first()
-    own = cutoffs.where(F.col("stratum") != ALL).withColumnRenamed("cutoff", "_own")
-    rows = rows.join(own, "stratum", "left")
-    limit = F.coalesce("_own", F.lit(together["cutoff"] if together else math.inf))
-    over = F.coalesce(F.expr(rule) > limit, F.lit(False))
-    return rows.withColumn("rejected", F.col("rejected") | over).drop("_own")
+    """Add to ``rejected`` what the rule rejects; nothing in strata without labels."""
+    over = F.coalesce(F.expr(rule) > F.col("cutoff"), F.lit(False))
+    return (rows.join(cutoffs, "stratum", "left")
+            .withColumn("rejected", F.col("rejected") | over).drop("cutoff"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -152,7 +144,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
     them in repeated windows) and kept.  The base rules come first; then each of
     ``RULES`` is tested on the labelled documents that are left.  A null text
     counts as empty, a null stratum is one of its own, and documents are kept
-    where there are too few labels to show that a cutoff is safe.
+    where their stratum has too few labels to show that a cutoff is safe.
     """
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     keyed = docs.select("doc_id", "text", F.coalesce(F.col(stratum), F.lit("")).alias("stratum"))
@@ -161,7 +153,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
         (F.min("quality") > 0).alias("good"))
     left = saved(rows.where(~F.col("base_failed")).join(known, "doc_id")
                  .withColumn("rejected", F.lit(False)).drop("doc_id", "base_failed"))
-    strata = left.select("stratum").distinct().count() + 1
+    strata = max(1, left.select("stratum").distinct().count())
     level = ERROR / (strata * sum(map(len, RULES.values())))
     rows = rows.withColumn("rejected", F.col("base_failed"))
     for rule, cutoffs in RULES.items():

@@ -62,6 +62,18 @@ def test_rules_reject_the_bad_and_keep_the_good(spark):
     assert all(r["kept"] == (doc % 10 != 0) for doc, r in got.items())
 
 
+def test_a_language_with_few_labels_keeps_its_documents(spark):
+    # texts made up for the test: in "en" long words are junk, in "xx" all words are long
+    rows = []
+    for i in range(1000):
+        lang, good = ("xx", 1) if i % 100 == 0 else ("en", int(i % 5 != 0))
+        word = "word" if lang == "en" and good else "averylongwordindeed"
+        rows.append((i, " ".join(f"{word}{k}" for k in range(60)), lang, good))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    got = quality.judge(docs.drop("quality"), docs.select("doc_id", "quality")).collect()
+    assert {r["doc_id"] for r in got if r["kept"]} == {r[0] for r in rows if r[3]}
+
+
 def test_everything_is_kept_without_labels(spark, odd_docs, no_docs):
     docs = make_docs(spark, 50).drop("quality")
     labels = spark.createDataFrame([], "doc_id long, quality int")
