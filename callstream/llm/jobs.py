@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callstream.llm import (langid, mixing, quality, search, sharding, simhash,
+from callstream.llm import (langid, mixing, quality, resampling, search, sharding, simhash,
                             suffixes, tokenfiles, warc, wordtable)
 from callstream.session import run_folder
 from callstream.sources.tables import read_table
@@ -82,3 +82,9 @@ def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     queries = docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id")
     return search.top_matches(docs, queries)
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents so that it resembles the benchmark's texts."""
+    return resampling.resample(read_table(spark, data_dir, "documents"),
+                               read_table(spark, data_dir, "benchmark"))
