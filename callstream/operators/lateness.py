@@ -32,7 +32,7 @@ def with_watermark_before(df: DataFrame, seq: str = "seq", time_col: str = "call
     """
     r = running_aggregate(df, [], [seq], [Running("_prior", "max", time_col)],
                           inclusive=False, bucket_width=bucket_width)
-    return (r.withColumn(out, F.coalesce(F.col("_prior"), F.lit(0)) - F.lit(delay_ms))
+    return (r.withColumn(out, F.greatest("_prior", F.lit(0)) - F.lit(delay_ms))
             .drop("_prior"))
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from callstream.plans import (counts, ingest, longest, records, stations, streams, talk_time,
-                              topic, words)
+from callstream.plans import (callers, counts, ingest, longest, records, stations, streams,
+                              talk_time, topic, words)
 
 JOBS = {
     "ingest_calls_full": ingest.ingest_calls_full,
@@ -25,6 +25,13 @@ JOBS = {
     "station_peak_load": stations.station_peak_load,
     "station_outages": stations.station_outages,
     "station_moves": stations.station_moves,
+    "station_duration_percentiles": stations.station_duration_percentiles,
+    "calls_in_two_places": callers.calls_in_two_places,
+    "redial_chains": callers.redial_chains,
+    "caller_sessions": callers.caller_sessions,
+    "busiest_callers": callers.busiest_callers,
+    "calling_circles": callers.calling_circles,
+    "common_routes": callers.common_routes,
     "longest_call_per_station": longest.longest_call_per_station,
     "longest_call_per_station_on_time": longest.longest_call_per_station_on_time,
     "longest_call_report": longest.longest_call_report,

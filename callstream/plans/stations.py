@@ -79,6 +79,25 @@ def station_moves(spark: SparkSession, data_dir: str, range_ms: int = RANGE_MS)
             .agg(F.sum("count").alias("moves"), F.count(F.lit(1)).alias("callers")))
 
 
+def station_duration_percentiles(spark: SparkSession, data_dir: str, range_ms: int = RANGE_MS
+                                 ) -> DataFrame:
+    """Exact median, 90th and 99th percentile duration of successful calls per station.
+
+    Equal durations are counted together, and the counts are added up over ranges of
+    durations, so no task sorts or holds the calls of a station.
+    """
+    counts = (only_success(read_table(spark, data_dir, "station_logs"))
+              .where("station_id is not null and duration is not null")
+              .select("seq", "station_id", "duration").distinct()
+              .groupBy("station_id", "duration").agg(F.count(F.lit(1)).alias("n")))
+    calls = counts.groupBy("station_id").agg(F.sum("n").alias("calls"))
+    up_to = running_aggregate(counts, ["station_id"], ["duration"], [Running("up_to", "sum", "n")],
+                              bucket_width=range_ms)
+    reached = [F.min(F.when(100 * F.col("up_to") >= p * F.col("calls"), F.col("duration")))
+               .alias(f"p{p}") for p in (50, 90, 99)]
+    return up_to.join(calls, "station_id").groupBy("station_id", "calls").agg(*reached)
+
+
 # --- the same results stated in SQL ------------------------------------------
 
 STATION_PEAK_LOAD_SQL = """
@@ -116,3 +135,11 @@ steps AS (SELECT call_out, station_id AS to_station, lag(station_id) OVER (
 SELECT from_station, to_station, count(*) AS moves, count(DISTINCT call_out) AS callers
 FROM steps WHERE from_station <> to_station GROUP BY from_station, to_station
 """
+
+STATION_DURATION_PERCENTILES_SQL = """
+WITH calls AS (SELECT DISTINCT seq, station_id, duration FROM station_logs
+               WHERE call_type = 'success' AND station_id IS NOT NULL AND duration IS NOT NULL)
+SELECT station_id, count(*) AS calls, quantile_disc(duration, 0.5) AS p50,
+       quantile_disc(duration, 0.9) AS p90, quantile_disc(duration, 0.99) AS p99
+FROM calls GROUP BY station_id
+"""

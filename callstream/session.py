@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Defaults for local runs.  On a cluster the submitter's configuration wins:
 #: ``build_session`` only sets what is not already set.
@@ -64,3 +64,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written_down(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new shared folder and read back: what follows neither works
+    them out again nor depends on any one executor, and their true size is known."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
