@@ -19,13 +19,14 @@ from callstream.llm.texts import WORD, saved, word_count
 #: A word with the white space before it.
 SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
 
-#: Words in a block.  Documents are read in order, so a small block cuts no more
-#: texts than a large one; it only makes the quotas finer.
-BLOCK_WORDS = 16
-#: Blocks in a shard, so many that rounding its quota to whole blocks hardly counts,
+#: Words in a block at most, and blocks that the smallest target is made of at least.
+#: Documents are read in order, so a small block cuts no more texts than a large one;
+#: it only makes the quotas finer.
+BLOCK_WORDS, LEAST_BLOCKS = 16, 64
+#: Words in a shard, so many that rounding its quota to whole blocks hardly counts,
 #: and the most shards of a source: the quota table has one row per source and shard.
 #: In sources with more words the shards grow.
-SHARD_BLOCKS, MAX_SHARDS = 4096, 10_000
+SHARD_WORDS, MAX_SHARDS = 65_536, 10_000
 #: Relative weights, dealt to the sources in the order of their names.
 WEIGHTS = (5, 2, 1)
 
@@ -108,7 +109,8 @@ def deal(sized: DataFrame, shard_words: int) -> DataFrame:
 
 def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = WEIGHTS,
         block_words: int = BLOCK_WORDS, seed: int = 42) -> DataFrame:
-    """Decide how many words of each document the mix takes.
+    """Decide how many words of each document the mix takes, in equal blocks of
+    ``block_words`` or fewer, if a source's target is small.
 
     Returns doc_id, size (words), source_size, target (of the source, in words),
     taken (words, repeats counted: up to 2 x size), and source.  ``extra``, the
@@ -119,13 +121,16 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = WEIGHTS,
     """
     sized = deal(saved(docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"),
-        F.xxhash64(F.col("doc_id"), F.lit(seed)).alias("_order"))), SHARD_BLOCKS * block_words)
+        F.xxhash64(F.col("doc_id"), F.lit(seed)).alias("_order"))), SHARD_WORDS)
 
     groups = sized.groupBy("source", "shard").agg(F.sum("size").alias("group_size"))
     targets = source_targets(groups.withColumnRenamed("group_size", "size"), share, weights)
-    seats = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
-    blocks = apportion(targets.withColumn("_seats", seats), [], ["source"], "target",
-                       "_seats", "source_blocks").drop("_seats", "weight", "cap")
+    every = Window.partitionBy()
+    least = F.min(F.when(F.col("target") > 0, F.col("target"))).over(every)
+    block = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(least / LEAST_BLOCKS)))
+    seats = F.round(F.sum("target").over(every) / F.col("_block")).cast("long")
+    blocks = apportion(targets.withColumn("_block", block).withColumn("_seats", seats), [], ["source"],
+                       "target", "_seats", "source_blocks").drop("_seats", "weight", "cap")
     quotas = apportion(join_on(groups, blocks, ["source"]), ["source"], ["shard"],
                        "group_size", "source_blocks", "quota")
 
@@ -133,7 +138,7 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = WEIGHTS,
     blank = F.when(F.col("size") == 0, F.col("_order"))
     line = (Window.partitionBy("source", "shard", blank).orderBy("_order", "doc_id", "size")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    read = F.least(F.col("quota") * block_words, 2 * F.col("group_size"))
+    read = F.least(F.col("quota") * F.col("_block"), 2 * F.col("group_size"))
     rounds = F.when(F.col("group_size") > 0, F.floor(read / F.col("group_size"))).otherwise(0)
     start = F.sum("size").over(line) - F.col("size")
     placed = (join_on(sized, quotas, ["source", "shard"])

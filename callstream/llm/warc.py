@@ -20,7 +20,7 @@ from urllib.parse import quote, urlsplit
 from uuid import UUID
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callstream.llm.storage import new_file, open_file
@@ -34,17 +34,22 @@ LOOKED_AT = 32
 FIRST_CAPTURE = datetime(2026, 1, 1, tzinfo=timezone.utc)
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RUN = "key_range int, lines binary"
+#: First 32 bits of the ids of records: with a page_id, and without.
+PAGE, NO_PAGE = 0x70616765, 0x6E6F6E65
 
 
-def record_id(page_id: int) -> str:
-    """A record's URI: a UUID that holds the 64-bit page_id."""
-    number = page_id % 2**64
-    value = 0x70616765 << 96 | (number >> 48) << 80 | 0x8000_8000 << 48 | number % 2**48
+def record_id(page_id: int | None) -> str:
+    """A record's URI: a UUID that holds the 64-bit page_id, or says that there is none."""
+    number = (page_id or 0) % 2**64
+    kind = NO_PAGE if page_id is None else PAGE
+    value = kind << 96 | (number >> 48) << 80 | 0x8000_8000 << 48 | number % 2**48
     return f"urn:uuid:{UUID(int=value)}"
 
 
-def page_of(record: str) -> int:
+def page_of(record: str) -> int | None:
     value = UUID(record).int
+    if value >> 96 == NO_PAGE:
+        return None
     number = (value >> 80) % 2**16 << 48 | value % 2**48
     return number - 2**64 if number >> 63 else number
 
@@ -63,16 +68,16 @@ def url_key(url: str) -> str:
     return f"{','.join(reversed(host.split('.')))}{port}){parts.path or '/'}{query}"
 
 
-def capture_time(page_id: int) -> datetime:
-    return FIRST_CAPTURE + timedelta(seconds=page_id % 10**9)
+def capture_time(page_id: int | None) -> datetime:
+    return FIRST_CAPTURE + timedelta(seconds=(page_id or 0) % 10**9)
 
 
-def sort_key(url: str | None, page_id: int) -> bytes:
+def sort_key(url: str | None, page_id: int | None) -> bytes:
     """URL key and 14-digit capture time, which begin an index line."""
     return f"{url_key(url or record_id(page_id))} {capture_time(page_id):%Y%m%d%H%M%S} ".encode()
 
 
-def make_record(page_id: int, url: str | None, payload: bytes, size: int, digest: str,
+def make_record(page_id: int | None, url: str | None, payload: bytes, size: int, digest: str,
                 refers_to: int | None) -> bytes:
     """One record.  A revisit has the response's headers without its payload."""
     block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -142,20 +147,22 @@ def merge_runs(runs: list[list[bytes]]) -> Iterator[bytes]:
             node //= 2
 
 
-def revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """page_id and refers_to of pages whose payload a page with a larger page_id
-    has too."""
-    known = pages.select("page_id", payload_of(F.col("html")).alias("_html")).select(
-        "page_id", F.octet_length("_html").alias("_size"), F.sha1("_html").alias("_sha1"))
-    known = known.where(F.col("_size") >= min_bytes).drop("_size")
-    keepers = (known.groupBy("_sha1").agg(F.max("page_id").alias("refers_to"),
-                                          F.count(F.lit(1)).alias("n"))
-               .where("n > 1").drop("n"))
-    return known.join(keepers, "_sha1").where("page_id < refers_to").select("page_id", "refers_to")
+def with_payload(pages: DataFrame) -> DataFrame:
+    """The pages' payloads in UTF-8, and ``place``, which orders pages by page_id."""
+    return pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
+                        F.coalesce("page_id", F.lit(-2**63)).alias("place"))
 
 
-def payload_of(html: Column) -> Column:
-    return F.coalesce(html, F.lit("")).cast("binary")
+def revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """place, payload_sha1 and refers_to, once each, of pages whose payload a page
+    with a larger page_id has too."""
+    known = (pages.where(F.octet_length("payload") >= min_bytes)
+             .select("place", "page_id", F.sha1("payload").alias("payload_sha1")).distinct())
+    keepers = (known.groupBy("payload_sha1").agg(F.max("page_id").alias("refers_to"),
+                                                 F.count(F.lit(1)).alias("n"))
+               .where("n > 1").drop("n"))
+    return known.join(keepers, "payload_sha1").where("place < refers_to").select(
+        "place", "payload_sha1", "refers_to")
 
 
 def key_bounds(pages: DataFrame, ranges: int) -> list[bytes]:
@@ -174,13 +181,15 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     A null html is an empty payload; a null URL is replaced by the record's own
     id.  Of pages with equal payloads of ``min_revisit_bytes`` or more, the one
-    with the largest page_id is the response.  page_id must be unique.
+    with the largest page_id is the response.  Repeated rows get a record each, all of
+    the same kind and id.  A null page_id comes before all others.
     """
     ranges = partitions(pages.sparkSession)
     bounds = key_bounds(pages, ranges)
-    rows = (pages.select("page_id", "url", "html")
-            .join(revisits(pages, min_revisit_bytes), "page_id", "left")
-            .select("page_id", "url", "refers_to", payload_of(F.col("html")).alias("html"))
+    placed = with_payload(pages)
+    rows = (placed.withColumn("payload_sha1", F.sha1("payload"))
+            .join(revisits(placed, min_revisit_bytes), ["place", "payload_sha1"], "left")
+            .select("page_id", "url", "refers_to", F.col("payload").alias("html"))
             .withColumn("part", F.spark_partition_id()))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,3 +77,13 @@ def test_nothing_to_mix(no_docs, odd_docs):
     assert mixing.mix(no_docs).count() == 0
     blank = odd_docs.where("doc_id < 3")
     assert [r["taken"] for r in mixing.mix(blank).collect()] == [0, 0, 0]
+
+
+def test_sources_of_a_few_words_reach_their_targets(spark):
+    # made-up sources of 3, 40 and 20,000 words
+    rows = [(1, "one two three", "a"), (2, "w " * 40, "b"), *[(i, "w " * 100, "c") for i in range(3, 203)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix(docs).groupBy("source").agg(F.sum("taken").alias("taken"),
+                                                   F.first("target").alias("target")).collect()
+    assert {r["source"]: r["taken"] for r in found}["a"] == 6
+    assert all(abs(r["taken"] - r["target"]) <= 0.02 * r["target"] + 1 for r in found)

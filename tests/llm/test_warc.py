@@ -13,7 +13,7 @@ PAGES = [(1, "http://www.B.example.org/x?q=1#top", "<p>one</p>"), (2, None, "<p>
 
 
 def test_record_ids_hold_page_ids():
-    for page in (0, 1, 2**47, 2**48 + 9, 2**63 - 1, -1, -2**63):
+    for page in (None, 0, 1, 2**47, 2**48 + 9, 2**63 - 1, -1, -2**63):
         assert warc.page_of(warc.record_id(page)) == page
 
 
@@ -43,8 +43,24 @@ def test_archives_round_trip(spark, monkeypatch):
 
 def test_small_payloads_are_not_revisits(spark):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
-    assert warc.revisits(pages, 5).count() == 2
-    assert warc.revisits(pages, 0).count() == 3
+    assert warc.revisits(warc.with_payload(pages), 5).count() == 2
+    assert warc.revisits(warc.with_payload(pages), 0).count() == 3
+
+
+def test_repeated_pages_and_pages_without_id_have_a_record_each(spark):
+    # made-up pages: copies of a row, one id with two payloads, and no id
+    rows = [(1, "u", "same"), (1, "u", "same"), (2, "u", "same"), (2, "u", "same"), (2, "v", "other"),
+            (None, "u", "same"), (None, None, "alone"), (None, None, "alone"), (-2**63, "w", "other")]
+    pages = spark.createDataFrame([(*r, "kept") for r in rows],
+                                  "page_id long, url string, html string, place string")
+    folder = run_folder(spark, "archives")
+    index = warc.merge_index(warc.write_archives(pages.repartition(4), folder))
+    found = [(r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"])
+             for r in warc.read_captures(index, folder).collect()]
+    assert sorted(found, key=str) == sorted(
+        [(1, 4, "revisit", 2)] * 2 + [(2, 4, "response", None)] * 2 + [(2, 5, "response", None)]
+        + [(None, 4, "revisit", 2)] + [(None, 5, "response", None)] * 2
+        + [(-2**63, 5, "revisit", 2)], key=str)
 
 
 def test_no_pages(spark):
