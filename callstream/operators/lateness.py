@@ -25,14 +25,15 @@ DELAY_MS = 3_000
 
 def with_watermark_before(df: DataFrame, seq: str = "seq", time_col: str = "call_time",
                           delay_ms: int = DELAY_MS, bucket_width: int = BUCKET_WIDTH,
-                          out: str = "watermark") -> DataFrame:
+                          out: str = "watermark", least: int = 0) -> DataFrame:
     """Add the watermark in force when each row arrived.
 
-    ``seq`` must be unique; null event times do not advance the watermark.
+    ``seq`` must be unique; null event times do not advance the watermark.  ``least``
+    is the greatest event time before the first row.
     """
     r = running_aggregate(df, [], [seq], [Running("_prior", "max", time_col)],
                           inclusive=False, bucket_width=bucket_width)
-    return (r.withColumn(out, F.greatest("_prior", F.lit(0)) - F.lit(delay_ms))
+    return (r.withColumn(out, F.greatest("_prior", F.lit(least)) - F.lit(delay_ms))
             .drop("_prior"))
 
 

@@ -33,7 +33,7 @@ JOBS = {
     "calling_circles": callers.calling_circles,
     "common_routes": callers.common_routes,
     "longest_call_per_station": longest.longest_call_per_station,
-    "longest_call_per_station_on_time": longest.longest_call_per_station_on_time,
+    "longest_call_per_station_on_time": streams.longest_call_on_time_stream,
     "longest_call_report": longest.longest_call_report,
     "longest_call_tumbling": longest.longest_call_tumbling,
     "late_call_pairs": longest.late_call_pairs,
@@ -49,7 +49,7 @@ JOBS = {
     "outcome_count_tumbling_5s": counts.outcome_count_tumbling_5s,
     "outcome_count_tumbling_10s": counts.outcome_count_tumbling_10s,
     "outcome_count_sliding": counts.outcome_count_sliding,
-    "outcome_count_sliding_event_time": counts.outcome_count_sliding_event_time,
+    "outcome_count_sliding_event_time": streams.outcome_count_on_time_stream,
     "udaf_window_aggregate": counts.udaf_window_aggregate,
     "udtf_window_process": counts.udtf_window_process,
     "explode_words": words.explode_words,

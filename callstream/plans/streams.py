@@ -18,10 +18,20 @@ from callstream.schema import TEXT_FEED
 from callstream.session import run_folder
 from callstream.sinks.folders import batch_writer, latest_per_key, read_batches
 from callstream.sinks.kv import FolderHash, hash_upserter
+from callstream.sources import lines
 from callstream.sources.tables import read_table_stream, table_path
 from callstream.streaming import jobs
+from callstream.streaming.ontime import OnTimeWindows
 from callstream.streaming.replay import replay_feed
 
+#: Windows of the streams that leave out late calls record by record.
+LONGEST_CALLS = OnTimeWindows(
+    parse=lambda feed: lines.good_lines(feed, "full"), keys=("station_id",),
+    counts="call_type = 'success'", value="max(struct(duration, seq, call_out, call_in, call_time))",
+    merge="max")
+OUTCOME_COUNTS = OnTimeWindows(
+    parse=lambda feed: lines.good_lines(feed, "short"), keys=("call_type",),
+    counts="true", value="count(1)", merge="sum")
 #: Hash names of the keyed stores.
 WORD_HASH = "word_count"
 TALK_TIME_HASH = "talk_time"
@@ -44,6 +54,34 @@ def longest_call_per_station_stream(spark: SparkSession, data_dir: str, batches:
     return spark.read.parquet(f"{run}/out")
 
 
+def longest_call_on_time_stream(spark: SparkSession, data_dir: str, run: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The longest call per station and window as a stream that judges every call by the
+    watermark at its own arrival: the same rows as the on-time batch job, whatever
+    the batches and after any stops.  The end of the feed closes the open windows."""
+    return on_time(spark, read_table_stream(spark, data_dir, "station_lines", max_files_per_trigger),
+                   LONGEST_CALLS, run).select(
+        "station_id", "window_start", "window_end", "value.call_out", "value.call_in",
+        "value.duration", "value.call_time")
+
+
+def outcome_count_on_time_stream(spark: SparkSession, data_dir: str, run: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Calls per outcome and event-time window as a stream, each line left out of the
+    windows that had closed when it arrived."""
+    return on_time(spark, read_table_stream(spark, data_dir, "short_lines", max_files_per_trigger),
+                   OUTCOME_COUNTS, run).withColumnRenamed("value", "calls").select(
+        "call_type", "window_start", "window_end", "calls")
+
+
+def on_time(spark: SparkSession, feed: DataFrame, windows: OnTimeWindows, run: str | None
+            ) -> DataFrame:
+    """Take what is new in a feed into the windows kept in ``run``; returns them all."""
+    run = run or run_folder(spark, "on_time_windows")
+    jobs.start_foreach_batch(feed, windows.writer(run), f"{run}/checkpoint", mode="append")
+    return windows.results(spark, run)
+
+
 def continuous_sql_talk_time(spark: SparkSession, data_dir: str, run: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """The talk-time SQL kept running over the record stream, registered as a
@@ -106,8 +144,6 @@ def run_outcome_count_stream(spark: SparkSession, data_dir: str, out_dir: str, s
     """Stream the short-layout feed into per-outcome window counts in
     ``out_dir/counts``, appended as windows close: by arrival time, or by event
     time with the 3 s watermark when ``event_time`` is set."""
-    from callstream.sources import lines
-
     text = read_table_stream(spark, data_dir, "short_lines")
     calls = lines.good_lines(text, "short", keep=("seq", "arrival_ts"))
     if event_time:

@@ -73,9 +73,12 @@ def batch_writer(path: str, fmt: str = "parquet"):
     return write
 
 
-def whole_attempts(spark: SparkSession, path: str, after: int = -1) -> dict[int, str]:
-    """Batch number -> folder of one whole attempt, for batches after ``after``."""
-    fs, pattern = hadoop_path(spark, f"{path.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
+def whole_attempts(spark: SparkSession, path: str, after: int = -1,
+                   only: int | None = None) -> dict[int, str]:
+    """Batch number -> folder of one whole attempt, for batches after ``after``, or
+    for the ``only`` one asked for."""
+    batch = "*" if only is None else only
+    fs, pattern = hadoop_path(spark, f"{path.rstrip('/')}/batch_id={batch}/attempt=*/_SUCCESS")
     found: dict[int, str] = {}
     for status in fs.globStatus(pattern) or []:
         folder = status.getPath().getParent()
