@@ -21,18 +21,26 @@ from callstream.sources.tables import read_table
 LEAST_SCORE = 0.3
 
 
-def with_text(docs: DataFrame, columns: list[str], text: Column) -> DataFrame:
-    """The given columns with another text, and n_chars to match."""
-    new = {"text": text, "n_chars": F.length(text).cast("long")}
-    return docs.select(*[new[c].alias(c) if c in new else F.col(c) for c in columns])
+def packed(docs: DataFrame, *read: str) -> DataFrame:
+    """The columns that an operator reads, and the others packed into one (``rest``), so
+    that no column of the documents can clash with what the operator adds."""
+    return docs.select(*read, F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("rest"))
+
+
+def unpacked(rows: DataFrame, columns: list[str], **new: Column) -> DataFrame:
+    """The documents' columns again, some of them with new values."""
+    return rows.select(*[(new[c] if c in new else F.col("rest")[c]).alias(c) for c in columns])
+
+
+def text_and_size(text: Column) -> dict[str, Column]:
+    return {"text": text, "n_chars": F.length(text).cast("long")}
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told; fill in the missing ones."""
-    found = langid.identify(docs, F.lit(True)).where(
+    found = langid.identify(packed(docs, "doc_id", "text", "lang"), F.lit(True)).where(
         (F.col("lang_pred") != langid.UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
-    lang = F.coalesce("lang", "lang_pred").alias("lang")
-    return found.select(*[lang if c == "lang" else F.col(c) for c in docs.columns])
+    return unpacked(found, docs.columns, text=F.col("text"), lang=F.coalesce("lang", "lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,26 +48,29 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     the first of those that share it.  Rows without a doc_id come last."""
     path = run_folder(spark, "numbered")
     # written down, because the numbers must be the same each time they are read
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    (packed(docs, "doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+     .write.parquet(path))
     rows = spark.read.parquet(path)
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
     groups = simhash.near_groups(rows.select(place.alias("doc_id"), "text"))
-    others = groups.where("doc_id <> component_id").select("doc_id._row")
-    return rows.join(others, "_row", "left_anti").select(*docs.columns)
+    others = groups.where("doc_id <> component_id").select("doc_id.row")
+    return unpacked(rows.join(others, "row", "left_anti"), docs.columns, text=F.col("text"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out passages of earlier documents, and drop documents that have no
     word left."""
-    rest = suffixes.remove_repeats(docs, whole_characters=True)
+    rest = suffixes.remove_repeats(packed(docs, "doc_id", "text"), whole_characters=True)
     cut = rest.withColumn("text", F.col("kept").cast("string"))
-    return with_text(cut.where(r"n_removed = 0 or text rlike '[^\\x20\\x09-\\x0D]'"),
-                     docs.columns, F.col("text"))
+    return unpacked(cut.where(r"n_removed = 0 or text rlike '[^\\x20\\x09-\\x0D]'"),
+                    docs.columns, **text_and_size(F.col("text")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take the sources' shares; a document taken twice is there twice."""
-    return with_text(mixing.mixed_documents(docs), docs.columns, F.col("text"))
+    new = text_and_size(F.col("text"))
+    return mixing.mixed_documents(docs).select(
+        *[new.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
