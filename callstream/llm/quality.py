@@ -1,10 +1,12 @@
-"""Quality rules whose cutoffs are tested against labelled documents.
-
-A rule rejects documents whose statistic is above a cutoff.  A cutoff may be used
-only if an exact binomial test on the labelled good documents of a stratum shows
-that it rejects few of them, at a level corrected for every cutoff, rule and
-stratum that is tested.  So with the chosen confidence, no stratum loses more
-than the allowed share of its good documents to any rule.
+"""Quality rules whose cutoffs are proven on labelled documents.
+
+A rule rejects documents whose statistic is above a cutoff.  Half of a stratum's
+labelled documents choose the cutoffs and put the rules in order of what they gain.
+The other half is held out: an exact binomial test on its good documents must show
+that the rules, taken together, reject few of them.  Rules are added one by one until
+a test fails, so no further correction is needed within a stratum; the level is
+corrected for the number of strata.  So with the chosen confidence, no stratum loses
+more than the allowed share of its good documents, whatever the number of rules.
 """
 
 from __future__ import annotations
@@ -12,24 +14,26 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callstream.llm.texts import byte_texts, pieces, saved
 
-#: Statistic of each rule, in the order they are tested, and its possible cutoffs.
+#: Statistic of each rule, a share of two others, and its possible cutoffs.
 RULES = {
     "n_symbols / n_words": (0.05, 0.1, 0.2, 0.3, 0.5, 1.0, 2.0),
     "n_repeat_words / n_words": (0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5),
     "n_dup_lines / n_lines": (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7),
     "word_chars / n_words": (6.0, 7.0, 8.0, 9.0, 10.0, 12.0, 15.0),
 }
-#: Most of a stratum's good documents that a rule may reject, and the chance that
-#: any rule in any stratum breaks this.
+#: Most of a stratum's good documents that the rules may reject together, and the chance
+#: that they reject more in any stratum.
 FALSE_REJECTION, ERROR = 0.05, 0.05
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
@@ -93,70 +97,100 @@ def binomial_tail(n: int, k: int, p: float) -> float:
     return min(1.0, total)
 
 
-def choose_cutoff(cutoffs: tuple[float, ...], good: list[int], good_rejected: list[int],
-                  bad: list[int], bad_rejected: list[int], level: float) -> float | None:
-    """The cutoff that best tells bad documents from good ones, among those shown
-    to reject fewer than ``FALSE_REJECTION`` of the good, however rare the junk is
-    that it finds; the most lenient of equals, None if none does more good than harm."""
-    best, gain = None, 0.0
-    for cutoff, n, k, m, b in zip(cutoffs, good, good_rejected, bad, bad_rejected):
-        if not n or not m:
-            continue
-        better = b / m - k / n
-        if better > 0 and better >= gain and binomial_tail(n, k, FALSE_REJECTION) <= level:
-            best, gain = cutoff, better
+def choose_cutoff(cutoffs: tuple[float, ...], good: int, good_above: list[int], bad: int,
+                  bad_above: list[int]) -> tuple[float, float]:
+    """The gain and the value of the cutoff that best tells bad documents from good ones,
+    among those that reject no more than ``FALSE_REJECTION`` of the good, however rare
+    the junk is that it finds; the most lenient of equals.  (0, infinity) without one."""
+    best = (0.0, math.inf)
+    for cutoff, k, b in zip(cutoffs, good_above, bad_above):
+        if good and bad and k <= FALSE_REJECTION * good:
+            gain = b / bad - k / good
+            if gain > 0 and gain >= best[0]:
+                best = (gain, cutoff)
     return best
 
 
-def cutoffs_for(rule: str, cutoffs: tuple[float, ...], labelled: DataFrame,
-                level: float) -> DataFrame:
-    """The cutoff of one rule for each stratum, from its own labelled documents
-    (stratum, good and the statistics); infinite where none is shown to be safe."""
-    above = [F.sum((F.expr(rule) > c).cast("long")).alias(f"above_{i}")
-             for i, c in enumerate(cutoffs)]
+def proven_rules(good: int, rejected: list[int], level: float) -> int:
+    """How many rules hold: ``rejected`` are the good documents, of ``good``, that the
+    first rule, the first two and so on reject."""
+    for number, k in enumerate(rejected):
+        if not good or binomial_tail(good, k, FALSE_REJECTION) > level:
+            return number
+    return len(rejected)
+
+
+def over(rule: str, cutoff: Column) -> Column:
+    """Whether a document's statistic is above the cutoff; never without a cutoff."""
+    return F.coalesce(F.try_divide(*rule.split(" / ")) > cutoff, F.lit(False))
+
+
+def choose_rules(labelled: DataFrame) -> DataFrame:
+    """Cutoffs of all rules for each stratum (infinite where a rule is of no use), and
+    each rule's turn, by falling gain."""
+    above = [F.sum(over(rule, F.lit(c)).cast("long")).alias(f"above_{r}_{i}")
+             for r, (rule, cutoffs) in enumerate(RULES.items()) for i, c in enumerate(cutoffs)]
     counts = labelled.groupBy("stratum", "good").agg(F.count(F.lit(1)).alias("n"), *above)
 
-    def test(group: pd.DataFrame) -> pd.DataFrame:
-        rows = {bool(r.good): r for r in group.itertuples()}
-        sides = [rows.get(side) for side in (True, False)]
-        args = []
-        for row in sides:
-            args += [[row.n if row else 0] * len(cutoffs),
-                     [getattr(row, f"above_{i}") if row else 0 for i in range(len(cutoffs))]]
-        found = choose_cutoff(cutoffs, *args, level)
+    def choose(group: pd.DataFrame) -> pd.DataFrame:
+        sides = {bool(r.good): r for r in group.itertuples()}
+        found = []
+        for r, cutoffs in enumerate(RULES.values()):
+            args = [(row.n, [getattr(row, f"above_{r}_{i}") for i in range(len(cutoffs))]) if row
+                    else (0, [0] * len(cutoffs)) for row in map(sides.get, (True, False))]
+            found.append(choose_cutoff(cutoffs, *args[0], *args[1]))
+        order = sorted(range(len(found)), key=lambda r: -found[r][0])
         return pd.DataFrame({"stratum": [group["stratum"].iloc[0]],
-                             "cutoff": [math.inf if found is None else found]})
+                             "cutoffs": [[cutoff for _, cutoff in found]],
+                             "turns": [[order.index(r) + 1 for r in range(len(found))]]})
+
+    return counts.groupBy("stratum").applyInPandas(
+        choose, "stratum string, cutoffs array<double>, turns array<int>")
+
 
-    return counts.groupBy("stratum").applyInPandas(test, "stratum string, cutoff double")
+def prove_rules(chosen: DataFrame, held_out: DataFrame, level: float) -> DataFrame:
+    """The chosen rules of each stratum that hold on its held-out good documents: stratum,
+    cutoffs, infinite for rules that don't.  Strata in which none holds are left out."""
+    turn = F.least(*[F.when(over(rule, F.col("cutoffs")[r]), F.col("turns")[r])
+                     for r, rule in enumerate(RULES)])
+    counts = [F.sum((F.coalesce(turn, F.lit(99)) <= n).cast("long")).alias(f"by_{n}")
+              for n in range(1, len(RULES) + 1)]
+    tested = held_out.where("good").join(chosen, "stratum").groupBy("stratum").agg(
+        F.count(F.lit(1)).alias("good"), F.first("cutoffs").alias("cutoffs"),
+        F.first("turns").alias("turns"), *counts)
 
+    def prove(group: pd.DataFrame) -> pd.DataFrame:
+        row = group.iloc[0]
+        held = proven_rules(row["good"], [row[f"by_{n}"] for n in range(1, len(RULES) + 1)], level)
+        cutoffs = [c if t <= held else math.inf for c, t in zip(row["cutoffs"], row["turns"])]
+        return pd.DataFrame({"stratum": [row["stratum"]], "cutoffs": [cutoffs]})[
+            [min(cutoffs) < math.inf]]
 
-def apply_rule(rows: DataFrame, rule: str, cutoffs: DataFrame) -> DataFrame:
-    """Add to ``rejected`` what the rule rejects; nothing in strata without labels."""
-    over = F.coalesce(F.expr(rule) > F.col("cutoff"), F.lit(False))
-    return (rows.join(cutoffs, "stratum", "left")
-            .withColumn("rejected", F.col("rejected") | over).drop("cutoff"))
+    return tested.groupBy("stratum").applyInPandas(prove, "stratum string, cutoffs array<double>")
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """Keep or reject documents.
 
     Returns doc_id, the statistics, base_failed (under 50 words, or over half of
-    them in repeated windows) and kept.  The base rules come first; then each of
-    ``RULES`` is tested on the labelled documents that are left.  A null text
+    them in repeated windows) and kept.  The base rules come first; then those of
+    ``RULES`` that are proven on the labelled documents which are left.  A null text
     counts as empty, a null stratum is one of its own, and documents are kept
-    where their stratum has too few labels to show that a cutoff is safe.
+    where their stratum has too few labels to show that a cutoff is safe.  Repeated
+    rows are judged alike; a doc_id with several labels is good if all of them are.
     """
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     keyed = docs.select("doc_id", "text", F.coalesce(F.col(stratum), F.lit("")).alias("stratum"))
     rows = saved(text_statistics(keyed, ["doc_id", "stratum"]).withColumn("base_failed", base))
     known = labels.where("quality is not null").groupBy("doc_id").agg(
         (F.min("quality") > 0).alias("good"))
-    left = saved(rows.where(~F.col("base_failed")).join(known, "doc_id")
-                 .withColumn("rejected", F.lit(False)).drop("doc_id", "base_failed"))
-    strata = max(1, left.select("stratum").distinct().count())
-    level = ERROR / (strata * sum(map(len, RULES.values())))
-    rows = rows.withColumn("rejected", F.col("base_failed"))
-    for rule, cutoffs in RULES.items():
-        found = saved(cutoffs_for(rule, cutoffs, left.where(~F.col("rejected")), level))
-        left, rows = apply_rule(left, rule, found), apply_rule(rows, rule, found)
-    return rows.select("doc_id", *STATISTICS, "base_failed", (~F.col("rejected")).alias("kept"))
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit(42)), F.lit(2)) == 0
+    labelled = saved(rows.where(~F.col("base_failed")).join(known, "doc_id")
+                     .withColumn("held_out", held_out).drop("doc_id", "base_failed"))
+    strata = max(1, labelled.select("stratum").distinct().count())
+    # a stratum with a cutoff has dozens of labelled documents, so there are few of them
+    found = F.broadcast(saved(prove_rules(
+        choose_rules(labelled.where("not held_out")), labelled.where("held_out"), ERROR / strata)))
+    rejected = reduce(or_, [over(rule, F.col("cutoffs")[r]) for r, rule in enumerate(RULES)])
+    return rows.join(found, "stratum", "left").select(
+        "doc_id", *STATISTICS, "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"))
