@@ -24,8 +24,8 @@ UNDETERMINED = "und"
 STRETCH = 64
 #: Hidden units of each direction.
 HIDDEN = 8
-#: Labelled documents, and characters of each, that the network is fitted on.
-TRAIN_DOCS, TRAIN_CHARS = 4000, 512
+#: Labelled documents that the network is fitted on, each with its whole text.
+TRAIN_DOCS = 4000
 #: Stretches that go through the network together.
 LANES = 4096
 #: Bytes of text that a task holds as numbers at a time.
@@ -174,10 +174,14 @@ def train(texts: list[bytes], labels: list[str], hidden: int = HIDDEN, rounds: i
     if len(languages) < 2 or not len(symbols):
         return net
     label = np.array([languages.index(x) for x in labels])[owner]
+    # a long text has no more say than a short one
+    firsts = np.unique(owner, return_index=True)[1]
+    counts = np.diff(firsts, append=len(owner))
     first = [np.zeros_like(w) for w in net.weights()]
     second = [np.zeros_like(w) for w in net.weights()]
     for i in range(1, rounds + 1):
-        rows = rng.integers(0, len(symbols), lanes)
+        text = rng.integers(0, len(firsts), lanes)
+        rows = firsts[text] + rng.integers(0, counts[text])
         found = gradients(net, np.ascontiguousarray(symbols[rows].T), label[rows])
         norm = max(1.0, float(np.sqrt(sum((g**2).sum() for g in found))))
         step = rate * (1 - i / (rounds + 1))
@@ -202,15 +206,12 @@ def pool(net: Network, texts: list[bytes]) -> np.ndarray:
     return sums / np.maximum([[len(t)] for t in texts], 1)
 
 
-def training_sample(docs: DataFrame, rows: int = TRAIN_DOCS,
-                    chars: int = TRAIN_CHARS) -> tuple[list[bytes], list[str]]:
+def training_sample(docs: DataFrame, rows: int = TRAIN_DOCS) -> tuple[list[bytes], list[str]]:
     """A bounded sample of labelled documents, about as many of each language:
-    those with the smallest seeded hash times the size of their language.  Of
-    each it holds ``chars`` characters from a place that the hash picks."""
+    those with the smallest seeded hash times the size of their language."""
     order = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(42)), F.lit(1 << 40))
-    start = F.pmod(order, F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1
     labelled = docs.where("lang is not null and text is not null").select(
-        "lang", F.substring("text", start, F.lit(chars)).alias("text"), order.alias("h"))
+        "lang", "text", order.alias("h"))
     # one row for each language, as many as the network has outputs
     sizes = F.broadcast(labelled.groupBy("lang").count().withColumn(
         "languages", F.count(F.lit(1)).over(Window.partitionBy())))

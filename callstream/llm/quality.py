@@ -35,6 +35,7 @@ RULES = {
 #: Most of a stratum's good documents that the rules may reject together, and the chance
 #: that they reject more in any stratum.
 FALSE_REJECTION, ERROR = 0.05, 0.05
+CHOSEN = "stratum string, cutoffs array<double>, turns array<int>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 
@@ -145,28 +146,52 @@ def choose_rules(labelled: DataFrame) -> DataFrame:
                              "turns": [[order.index(r) + 1 for r in range(len(found))]]})
 
     return counts.groupBy("stratum").applyInPandas(
-        choose, "stratum string, cutoffs array<double>, turns array<int>")
+        choose, CHOSEN)
+
+
+def first_turn() -> Column:
+    """The turn of the first rule that rejects a document; null if none does."""
+    return F.least(*[F.when(over(rule, F.col("cutoffs")[r]), F.col("turns")[r])
+                     for r, rule in enumerate(RULES)])
+
+
+def counts_by_turn(labelled: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Of each stratum's good and bad documents, how many each turn is the first to reject."""
+    turn = F.coalesce(first_turn(), F.lit(0))
+    return labelled.join(chosen, "stratum").groupBy("stratum", "good").agg(
+        F.count(F.lit(1)).alias("n"), F.first("cutoffs").alias("cutoffs"),
+        F.first("turns").alias("turns"),
+        F.array(*[F.sum((turn == n).cast("long")) for n in range(1, len(RULES) + 1)]).alias("first"))
+
+
+def drop_idle_rules(chosen: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Leave out rules that find little junk beyond what the rules before them find, and
+    as many good documents."""
+
+    def drop(group: pd.DataFrame) -> pd.DataFrame:
+        sides = {bool(good): first / n for good, first, n in
+                 zip(group["good"], group["first"], group["n"])}
+        gain = sides.get(False, np.zeros(len(RULES))) - sides.get(True, np.zeros(len(RULES)))
+        row = group.iloc[0]
+        cutoffs = [c if gain[t - 1] > 0 else math.inf for c, t in zip(row["cutoffs"], row["turns"])]
+        return pd.DataFrame({"stratum": [row["stratum"]], "cutoffs": [cutoffs],
+                             "turns": [row["turns"]]})
+
+    return counts_by_turn(labelled, chosen).groupBy("stratum").applyInPandas(drop, CHOSEN)
 
 
 def prove_rules(chosen: DataFrame, held_out: DataFrame, level: float) -> DataFrame:
     """The chosen rules of each stratum that hold on its held-out good documents: stratum,
     cutoffs, infinite for rules that don't.  Strata in which none holds are left out."""
-    turn = F.least(*[F.when(over(rule, F.col("cutoffs")[r]), F.col("turns")[r])
-                     for r, rule in enumerate(RULES)])
-    counts = [F.sum((F.coalesce(turn, F.lit(99)) <= n).cast("long")).alias(f"by_{n}")
-              for n in range(1, len(RULES) + 1)]
-    tested = held_out.where("good").join(chosen, "stratum").groupBy("stratum").agg(
-        F.count(F.lit(1)).alias("good"), F.first("cutoffs").alias("cutoffs"),
-        F.first("turns").alias("turns"), *counts)
-
     def prove(group: pd.DataFrame) -> pd.DataFrame:
         row = group.iloc[0]
-        held = proven_rules(row["good"], [row[f"by_{n}"] for n in range(1, len(RULES) + 1)], level)
+        held = proven_rules(row["n"], np.cumsum(row["first"]).tolist(), level)
         cutoffs = [c if t <= held else math.inf for c, t in zip(row["cutoffs"], row["turns"])]
         return pd.DataFrame({"stratum": [row["stratum"]], "cutoffs": [cutoffs]})[
             [min(cutoffs) < math.inf]]
 
-    return tested.groupBy("stratum").applyInPandas(prove, "stratum string, cutoffs array<double>")
+    return counts_by_turn(held_out.where("good"), chosen).groupBy("stratum").applyInPandas(
+        prove, "stratum string, cutoffs array<double>")
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -189,8 +214,9 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
                      .withColumn("held_out", held_out).drop("doc_id", "base_failed"))
     strata = max(1, labelled.select("stratum").distinct().count())
     # a stratum with a cutoff has dozens of labelled documents, so there are few of them
-    found = F.broadcast(saved(prove_rules(
-        choose_rules(labelled.where("not held_out")), labelled.where("held_out"), ERROR / strata)))
+    choosing = labelled.where("not held_out")
+    chosen = drop_idle_rules(choose_rules(choosing), choosing)
+    found = F.broadcast(saved(prove_rules(chosen, labelled.where("held_out"), ERROR / strata)))
     rejected = reduce(or_, [over(rule, F.col("cutoffs")[r]) for r, rule in enumerate(RULES)])
     return rows.join(found, "stratum", "left").select(
         "doc_id", *STATISTICS, "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"))

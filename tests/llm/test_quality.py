@@ -116,7 +116,12 @@ def judge_by_hand(rows):
                     best = (gain, c)
             rules.append((rule, *best))
         held, taken = [r[0] for r in mine if r[3] == 1 and r[4]], []
-        for rule, _, cutoff in sorted(rules, key=lambda r: -r[1]):
+        rules.sort(key=lambda r: -r[1])
+        first = {d: next((r for r, _, c in rules if above(d, r, c)), None) for d in [*good, *bad]}
+        for rule, _, cutoff in rules:
+            shares = [sum(first[d] == rule for d in side) / max(1, len(side)) for side in (good, bad)]
+            if shares[1] <= shares[0]:
+                continue  # finds nothing that the rules before it don't
             gone = sum(any(above(d, r, c) for r, c in [*taken, (rule, cutoff)]) for d in held)
             chance = sum(math.comb(len(held), i) * 0.05**i * 0.95 ** (len(held) - i)
                          for i in range(gone + 1))
