@@ -36,6 +36,7 @@ JOBS = {
     "longest_call_per_station_on_time": streams.longest_call_on_time_stream,
     "longest_call_report": longest.longest_call_report,
     "longest_call_tumbling": longest.longest_call_tumbling,
+    "longest_call_corrections": longest.longest_call_corrections,
     "late_call_pairs": longest.late_call_pairs,
     "late_calls_per_station": longest.late_calls_per_station,
     "longest_call_on_time_typed": longest.longest_call_on_time_typed,
