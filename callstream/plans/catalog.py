@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from callstream.plans import (callers, counts, ingest, longest, records, stations, streams,
-                              talk_time, topic, words)
+from callstream.plans import (callers, counts, ingest, longest, merged, records, stations,
+                              streams, talk_time, topic, words)
 
 JOBS = {
     "ingest_calls_full": ingest.ingest_calls_full,
@@ -16,6 +16,7 @@ JOBS = {
     "topic_quarantine": topic.topic_quarantine,
     "ingest_calls_station_first": topic.ingest_calls_station_first,
     "longest_call_from_topic": topic.longest_call_from_topic,
+    "merge_call_feeds": merged.merge_call_feeds,
     "filter_success": records.filter_success,
     "udf_map_filter": records.udf_map_filter,
     "dedupe_calls": records.dedupe_calls,
