@@ -15,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -22,7 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callstream.llm.storage import new_file, read_block
 from callstream.llm.texts import byte_texts, pieces, saved
+from callstream.session import run_folder
 
 #: A term: letters and digits, ASCII in lower case, anything beyond ASCII as it is.
 TERM = re.compile(rb"[a-z0-9\x80-\xff]+")
@@ -107,9 +110,11 @@ class Shard:
             self.common[row_number, docs[span]] = self.values[span]
         self.greatest = self.common.reshape(len(common), self.width // BLOCK, BLOCK).max(axis=2)
 
-    def best(self, terms: list[np.ndarray], least: np.ndarray, k: int) -> Iterator[tuple]:
+    def best(self, ids: np.ndarray, terms: list[np.ndarray], least: np.ndarray,
+             k: int) -> Iterator[tuple]:
         """(query, documents, scores) of the best k for each of a few queries, leaving
-        out those below ``least``, which rises to the k-th best score."""
+        out those below ``least``, which rises to the k-th best score, and those with
+        the query's own id."""
         asked, blocks = len(terms), self.width // BLOCK
         query = np.repeat(np.arange(asked), [len(t) for t in terms])
         place = self.place[np.concatenate(terms)]
@@ -124,6 +129,7 @@ class Shard:
         scores = np.bincount(np.repeat(query, counts) * self.width + self.docs[postings],
                              self.values[postings], asked * self.width)
         scores = scores.astype(float).reshape(asked, self.width)
+        scores[np.nonzero(ids[:, None] == self.ids)] = -np.inf
         bound = scores.reshape(asked, blocks, BLOCK).max(axis=2) + has @ self.greatest
 
         done = np.zeros((asked, blocks), bool)
@@ -153,45 +159,76 @@ class Shard:
             yield q, self.ids[found], scores[q, found]
 
 
-def read_queries(queries: DataFrame) -> tuple[np.ndarray, list[np.ndarray], list[bytes]]:
-    """The ids of some queries, their distinct terms by number, and all terms."""
-    numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
-    ids, terms = [], []
-    for row in queries.select("query_id", "text").toLocalIterator():
-        found = set(TERM.findall((row["text"] or "").encode().lower()))
-        ids.append(row["query_id"])
-        terms.append(np.fromiter(map(numbers.__getitem__, sorted(found)), np.int64, len(found)))
-    return np.array(ids, np.int64), terms, list(numbers)
+def term_weights(index: DataFrame, total: int) -> DataFrame:
+    """term and weight (inverse document frequency) of each term of the corpus."""
 
-
-def search_block(index: DataFrame, queries: DataFrame, total: int, mean_size: float,
-                 k: int) -> DataFrame:
-    """The best k documents for each of a block of queries.  Every task keeps the best
-    of its shards, and the tasks' results are merged for some queries at a time."""
-    ids, terms, vocabulary = read_queries(queries)
-    context = index.sparkSession.sparkContext
-    shared = context.broadcast(b"\n".join(vocabulary))
-
-    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {t: i for i, t in enumerate(shared.value.split(b"\n"))}
+    def having(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, counts in zip(*[batch.column(c).to_pylist() for c in ("terms", "counts")]):
-                number = np.array([known.get(t, -1) for t in words.split(b"\n")])
-                counts = np.frombuffer(counts, "<u4").astype(np.int64)
-                number = number[:len(counts)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(number[number >= 0]), pa.array(counts[number >= 0])], ["term", "n"])
+                    [pa.array(words.split(b"\n") if counts else [], pa.binary()),
+                     pa.array(np.frombuffer(counts, "<u4").astype(np.int64))], ["term", "n"])
+
+    n = F.sum("n")
+    return (index.select("terms", "counts").mapInArrow(having, "term binary, n long")
+            .groupBy("term").agg(F.log1p((total - n + 0.5) / (n + 0.5)).alias("weight")))
 
-    having = np.zeros(len(vocabulary))
-    for row in (index.select("terms", "counts").mapInArrow(count_documents, "term long, n long")
-                .groupBy("term").agg(F.sum("n").alias("n")).collect()):
-        having[row["term"]] = row["n"]
-    block = context.broadcast((
-        ids, terms, b"\n".join(vocabulary),
-        np.log1p((total - having + 0.5) / (having + 0.5)), mean_size))
+
+def query_terms(queries: DataFrame) -> DataFrame:
+    """query_id and each distinct term of its texts."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            found = [list(set(TERM.findall(t.lower()))) for t in byte_texts(batch.column("text"))]
+            ids = batch.column("query_id").to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(ids, [len(f) for f in found]), pa.int64()),
+                 pa.array([t for f in found for t in f], pa.binary())], ["query_id", "term"])
+
+    return (queries.select(F.col("query_id").cast("long"), "text")
+            .mapInArrow(split, "query_id long, term binary").distinct())
+
+
+def write_queries(terms: DataFrame, folder: str, blocks: int) -> list[str]:
+    """Write queries (query_id, term, weight) to a shared folder in blocks, so that tasks
+    read them from there; returns the names of the files."""
+
+    def write(key: tuple, rows: pa.Table) -> pa.Table:
+        term = rows.column("term").combine_chunks().dictionary_encode()
+        number, query = term.indices.to_numpy(), rows.column("query_id").to_numpy()
+        weights = np.zeros(len(term.dictionary))
+        weights[number] = rows.column("weight").to_numpy()
+        order = np.lexsort((number, query))
+        ids, sizes = np.unique(query, return_counts=True)
+        row = [ids.tobytes(), sizes.tobytes(), number[order].astype(np.int64).tobytes(),
+               b"\n".join(term.dictionary.to_pylist()), weights.tobytes()]
+        table = pa.table([pa.array([r], pa.large_binary()) for r in row],
+                         ["ids", "sizes", "terms", "vocabulary", "weights"])
+        name = f"queries-{key[0].as_py():06d}.arrow"
+        with new_file(folder, name) as out, pa.ipc.new_file(out, table.schema) as file:
+            file.write_table(table)
+        return pa.table({"name": [name]})
+
+    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")
+    return sorted(r["name"] for r in terms.select(block, "query_id", "term", "weight")
+                  .groupBy("block").applyInArrow(write, "name string").collect())
+
+
+def read_queries(folder: str, name: str, mean_size: float) -> Queries:
+    ids, sizes, terms, vocabulary, weights = [
+        c[0].as_py() for c in read_block(folder, name).columns]
+    cuts = np.cumsum(np.frombuffer(sizes, np.int64))[:-1]
+    return Queries(np.frombuffer(ids, np.int64), np.split(np.frombuffer(terms, np.int64), cuts),
+                   vocabulary, np.frombuffer(weights), mean_size)
+
+
+def search_block(index: DataFrame, folder: str, name: str, mean_size: float,
+                 k: int) -> DataFrame:
+    """The best k documents for each of a block of queries.  Every task keeps the best
+    of its shards, and the tasks' results are merged for some queries at a time."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = Queries(*block.value)
+        asked = read_queries(folder, name, mean_size)
         known = {t: i for i, t in enumerate(asked.vocabulary.split(b"\n"))}
         least = np.zeros(len(asked.ids))
         groups = range(0, len(asked.ids), TOGETHER)
@@ -201,12 +238,11 @@ def search_block(index: DataFrame, queries: DataFrame, total: int, mean_size: fl
                 shard = Shard(list(row), asked, known)
                 for start in groups:
                     span = slice(start, start + TOGETHER)
-                    # one more than k, since a document may find itself
-                    found = list(shard.best(asked.terms[span], least[span], k + 1))
+                    found = list(shard.best(asked.ids[span], asked.terms[span], least[span], k))
                     query = np.repeat(asked.ids[span], [len(f[1]) for f in found])
                     doc = np.concatenate([f[1] for f in found])
                     new = query, doc, np.concatenate([f[2] for f in found]).round(DIGITS)
-                    held[start] = keep_best([held[start], [c[query != doc] for c in new]], k)[:3]
+                    held[start] = keep_best([held[start], new], k)[:3]
         yield pa.RecordBatch.from_arrays(
             [pa.array(groups, pa.int64()),
              *[pa.array([held[g][i].tobytes() for g in groups], pa.binary()) for i in range(3)]],
@@ -243,10 +279,11 @@ def keep_best(parts: list[list[np.ndarray]], k: int) -> list[np.ndarray]:
 def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k documents that match each query best: query_id, rank, doc_id, score.
 
-    ``queries`` has query_id and text, of which each distinct term counts once.
-    A document isn't an answer to a query of its own id.  Equal scores go by
-    doc_id.  Queries without a known term, and null or blank documents, have no
-    matches; rows without an id are left out; repeated ids are separate documents.
+    ``queries`` has query_id and text, of which each distinct term counts once; rows that
+    share a query_id are one query with the terms of all of them.  A document isn't an
+    answer to a query of its own id.  Equal scores go by doc_id.  Queries without a known
+    term, and null or blank documents, have no matches; rows without an id are left out;
+    documents that share an id are separate ones.
     """
     index = build_index(docs)
 
@@ -261,10 +298,9 @@ def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                     .agg(F.sum("n"), F.sum("terms")).first())
     queries = queries.where("query_id is not null")
     length = queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = 1 + length // QUERY_BYTES
-    found = None
-    for number in range(passes):
-        block = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == number)
-        best = search_block(index, block, total or 0, (terms or 0) / max(total or 0, 1) or 1.0, k)
-        found = best if found is None else found.union(best)
-    return found
+    weighted = query_terms(queries).join(term_weights(index, total or 0), "term")
+    folder = run_folder(docs.sparkSession, "queries")
+    mean_size = (terms or 0) / max(total or 0, 1) or 1.0
+    found = [search_block(index, folder, name, mean_size, k)
+             for name in write_queries(weighted, folder, 1 + length // QUERY_BYTES)]
+    return reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], MATCHES)])

@@ -47,3 +47,14 @@ def test_nothing_to_search(no_docs, odd_docs):
     queries = odd_docs.withColumnRenamed("doc_id", "query_id")
     assert search.top_matches(no_docs, queries).count() == 0
     assert search.top_matches(odd_docs, queries.where("false")).count() == 0
+
+
+def test_repeated_ids_leave_no_place_empty(spark):
+    rows = [(1, "red fox"), (1, "red fox"), (1, "red fox runs"), (1, "blue"), (None, "red fox")]
+    rows += [(10 + i, "red fox" + " jumps" * i) for i in range(12)]
+    docs = spark.createDataFrame(rows + [(40, "blue sky")], "doc_id long, text string")
+    queries = docs.where("doc_id = 1 or doc_id is null").withColumnRenamed("doc_id", "query_id")
+    got = sorted(search.top_matches(docs, queries, k=10).collect())
+    assert [r["rank"] for r in got] == list(range(1, 11))
+    # the rows of query 1 are one query, so its term "blue" finds document 40 too
+    assert {r["doc_id"] for r in got} == {40, *range(10, 19)}
