@@ -4,7 +4,7 @@ Each number is cut in two.  The low bits are packed side by side; the high parts
 are written in unary into one bit string, in which number i is the i-th one.  That
 takes about two bits more per number than the low bits do.  The place of every
 ``STEP``-th one is kept as well, so any number is found by counting ones in a few
-bytes.
+machine words.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import cached_property
 
 import numpy as np
 
-STEP = 512
+STEP = 64
 HEAD = "<QqBQ"
 
 
@@ -61,15 +61,16 @@ class Ascending:
             raise IndexError(i)
         start, left = int(self.places[i // STEP]), i % STEP
         byte = start // 8
-        left += int(self.high[byte] & (1 << start % 8) - 1).bit_count()
-        while left >= (ones := int(self.high[byte]).bit_count()):
-            left, byte = left - ones, byte + 1
-        bit = [b for b in range(8) if self.high[byte] >> b & 1][left]
-        low = 0
-        for k in range(self.width):
-            at = i * self.width + k
-            low |= int(self.low[at // 8] >> at % 8 & 1) << k
-        return self.base + (byte * 8 + bit - i << self.width | low)
+        word = int.from_bytes(self.high[byte:byte + 8].tobytes(), "little") >> start % 8 << start % 8
+        while left >= (ones := word.bit_count()):
+            left, byte = left - ones, byte + 8
+            word = int.from_bytes(self.high[byte:byte + 8].tobytes(), "little")
+        for _ in range(left):
+            word &= word - 1
+        apart = byte * 8 + (word & -word).bit_length() - 1 - i
+        at, end = i * self.width, (i + 1) * self.width
+        low = int.from_bytes(self.low[at // 8:-(-end // 8)].tobytes(), "little") >> at % 8
+        return self.base + (apart << self.width | low & (1 << self.width) - 1)
 
     @cached_property
     def values(self) -> np.ndarray:

@@ -13,7 +13,10 @@ from __future__ import annotations
 
 import re
 import struct
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from io import BufferedReader
+from typing import BinaryIO
 from zlib import crc32
 
 import numpy as np
@@ -107,16 +110,41 @@ def file_bytes(doc_ids: list[int | None], ids: list[bytes], kind: str) -> list[b
     return [head, named, ends, *ids]
 
 
-def read_file(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
-    """doc_ids, ends and token ids of a file."""
-    name, width, unnamed, named, ends = struct.unpack_from(HEAD, data)
-    if name != NAME:
-        raise ValueError("not a token file")
-    at = struct.calcsize(HEAD)
-    doc_ids = Ascending.from_bytes(data[at:at + named]).values.tolist()
-    stops = Ascending.from_bytes(data[at + named:at + named + ends]).values
-    return [None] * unnamed + doc_ids, stops, np.frombuffer(data, f"<u{width}", -1,
-                                                            at + named + ends)
+class TokenFile:
+    """A token file open for reading.  It holds the coded boundaries as they are and looks
+    up those of the documents asked for; their token ids are read from the file alone."""
+
+    def __init__(self, file: BinaryIO):
+        # many documents are short, so read ahead
+        self.file = BufferedReader(file, 1 << 20)
+        name, width, self.unnamed, ids, ends = struct.unpack(
+            HEAD, self.file.read(struct.calcsize(HEAD)))
+        if name != NAME:
+            raise ValueError("not a token file")
+        self.kind, self.first = np.dtype(f"<u{width}"), struct.calcsize(HEAD) + ids + ends
+        self.ids = Ascending.from_bytes(self.file.read(ids))
+        self.ends = Ascending.from_bytes(self.file.read(ends))
+
+    def __len__(self) -> int:
+        return len(self.ends)
+
+    def doc_id(self, i: int) -> int | None:
+        return self.ids[i - self.unnamed] if i >= self.unnamed else None
+
+    def places(self, doc_id: int) -> range:
+        """Where the documents of this id are: none, one, or several if it repeats."""
+        return range(self.unnamed + bisect_left(self.ids, doc_id),
+                     self.unnamed + bisect_right(self.ids, doc_id))
+
+    def start(self, i: int) -> int:
+        """Token ids in the file before document i."""
+        return self.ends[i - 1] if i else 0
+
+    def tokens(self, i: int) -> np.ndarray:
+        """The token ids of document i."""
+        start, width = self.start(i), self.kind.itemsize
+        self.file.seek(self.first + start * width)
+        return np.frombuffer(self.file.read((self.ends[i] - start) * width), self.kind)
 
 
 def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int = 0) -> DataFrame:
@@ -173,14 +201,14 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, start in zip(*[c.to_pylist() for c in batch.columns]):
-                with open_file(folder, name) as file:
-                    doc_ids, ends, ids = read_file(file.read())
-                starts = np.concatenate([[0], ends[:-1]])
-                sums = [crc32(ids[a:b].astype("<u4")) for a, b in zip(starts, ends)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids, pa.int64()), pa.array(starts + start),
-                     pa.array(ends - starts), pa.array(sums, pa.int64())],
-                    ["doc_id", "start", "n_tokens", "ids_crc32"])
+                with open_file(folder, name) as raw:
+                    file, rows = TokenFile(raw), []
+                    for i in range(len(file)):
+                        ids = file.tokens(i)
+                        rows.append((file.doc_id(i), start + file.start(i), len(ids),
+                                     crc32(ids.astype("<u4"))))
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
+                                                 ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return (placed.repartition(partitions(files.sparkSession), "file")
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))

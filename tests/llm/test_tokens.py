@@ -1,5 +1,6 @@
 import os
 from hashlib import sha256
+from io import BytesIO
 from zlib import crc32
 
 import numpy as np
@@ -93,3 +94,17 @@ def test_token_files_round_trip(spark, odd_docs, no_docs, byte_bpe, monkeypatch)
     empty = run_folder(spark, "tokens")
     assert tokenfiles.read_token_files(
         tokenfiles.write_token_files(no_docs, empty, byte_bpe), empty).count() == 0
+
+
+def test_one_document_is_read_by_its_id():
+    ids = [np.arange(n, dtype="<u2") for n in (3, 0, 5, 1, 2000, 4)]
+    data = b"".join(tokenfiles.file_bytes([None, -2, 7, 7, 90, 10**12],
+                                          [i.tobytes() for i in ids], "<u2"))
+    file = tokenfiles.TokenFile(BytesIO(data))
+    assert [file.doc_id(i) for i in range(len(file))] == [None, -2, 7, 7, 90, 10**12]
+    assert [*file.places(7)] == [2, 3] and [*file.places(8)] == [] and [*file.places(90)] == [4]
+    for i in (4, 0, 5, 1, 3, 2):
+        assert file.tokens(i).tolist() == ids[i].tolist()
+    assert "values" not in vars(file.ends)  # the boundaries were never decoded as a whole
+    with pytest.raises(ValueError):
+        tokenfiles.TokenFile(BytesIO(b"something else, but as long as a head"))
