@@ -23,6 +23,7 @@ from callstream.sources.tables import read_table_stream, table_path
 from callstream.streaming import jobs
 from callstream.streaming.ontime import OnTimeWindows
 from callstream.streaming.replay import replay_feed
+from callstream.streaming.totals import RunningTotals
 
 #: Windows of the streams that leave out late calls record by record.
 LONGEST_CALLS = OnTimeWindows(
@@ -82,6 +83,29 @@ def on_time(spark: SparkSession, feed: DataFrame, windows: OnTimeWindows, run: s
     return windows.results(spark, run)
 
 
+def talk_time_changelog_stream(spark: SparkSession, data_dir: str, run: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """The retract changelog of talk time per caller as a stream: the rows of the batch job,
+    whatever the batches and after any stops."""
+    feed = read_table_stream(spark, data_dir, "station_lines", max_files_per_trigger)
+    return running_totals(spark, feed, jobs.talk_time_changes(), run)
+
+
+def running_word_count_stream(spark: SparkSession, data_dir: str, run: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """The count of each word so far at every occurrence, as a stream."""
+    feed = read_table_stream(spark, data_dir, "word_lines", max_files_per_trigger)
+    return running_totals(spark, feed, jobs.running_word_counts(), run)
+
+
+def running_totals(spark: SparkSession, feed: DataFrame, totals: RunningTotals,
+                   run: str | None) -> DataFrame:
+    """Take what is new in a feed into the totals kept in ``run``; returns all rows so far."""
+    run = run or run_folder(spark, "running_totals")
+    jobs.start_foreach_batch(feed, totals.writer(run), f"{run}/checkpoint", mode="append")
+    return read_batches(spark, f"{run}/rows").drop("batch_id")
+
+
 def continuous_sql_talk_time(spark: SparkSession, data_dir: str, run: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """The talk-time SQL kept running over the record stream, registered as a

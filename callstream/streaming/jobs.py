@@ -12,24 +12,22 @@ Spark semantics that differ from a per-record engine, and how they are handled:
   drops would stop advancing the watermark.  The longest-call stream therefore
   keeps every parsed call and applies the success test inside the aggregate.
 * Update mode emits one row per changed key per batch, not one per record; the
-  per-record changelogs use ``applyInPandasWithState``, which sorts each key's
-  rows of a batch by ``seq`` and carries the running value in state.
+  per-record changelogs come from :mod:`callstream.streaming.totals`, which runs the
+  batch jobs' running aggregates on each batch and carries the totals on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from callstream.operators.changelog import retract_changelog
 from callstream.operators.lateness import DELAY_MS
+from callstream.operators.running import Running, running_aggregate
 from callstream.operators.words import explode_words
 from callstream.sources import lines
+from callstream.streaming.totals import RunningTotals
 
 DELAY = f"{DELAY_MS // 1000} seconds"
 
@@ -103,70 +101,25 @@ def word_count_stream(line_stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-CHANGELOG_SCHEMA = "seq long, is_add boolean, sid string, total_duration long"
-
-
-def _changelog_step():
-    """Keyed-state step of the changelog stream, built as a closure so that it
-    travels to the Python workers by value."""
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        seqs = pdf["seq"].to_numpy(dtype="int64")
-        dur = pdf["duration"].to_numpy(dtype="int64")
-        seen = state.exists
-        base = int(state.get[0]) if seen else 0
-        run = base + np.cumsum(dur)
-        prev = np.concatenate([[base], run[:-1]])
-        first = np.zeros(len(seqs), dtype=bool)
-        if not seen:
-            first[0] = True
-        pair = ~first & (dur != 0)
-        adds = first | pair
-        sid = key[0]
-        out = pd.concat([
-            pd.DataFrame({"seq": seqs[pair], "is_add": False, "sid": sid,
-                          "total_duration": prev[pair]}),
-            pd.DataFrame({"seq": seqs[adds], "is_add": True, "sid": sid,
-                          "total_duration": run[adds]}),
-        ], ignore_index=True).sort_values(["seq", "is_add"], kind="stable")
-        state.update((int(run[-1]),))
-        yield out
-
-    return step
-
-
-def talk_time_changelog_stream(line_stream: DataFrame) -> DataFrame:
-    """The per-record retract changelog of talk time per ``sid``, from the call
-    file in the ``sql`` layout; keyed state carries each total across batches.
-    A key's rows within one micro-batch are sorted together, so bound the batch
-    size (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``) for hot keys."""
-    ok = (lines.good_lines(line_stream, "sql").where(F.col("flag") == F.lit("success"))
-          .select("seq", "sid", "duration"))
-    return ok.groupBy("sid").applyInPandasWithState(
-        _changelog_step(), CHANGELOG_SCHEMA, "total long", "append", GroupStateTimeout.NoTimeout)
-
-
-RUNNING_COUNT_SCHEMA = "seq long, pos int, word string, count long"
-
-
-def _running_count_step():
-    """Keyed-state step of the running word count, as a closure (see above)."""
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
-        base = int(state.get[0]) if state.exists else 0
-        counts = base + np.arange(1, len(pdf) + 1, dtype="int64")
-        state.update((int(counts[-1]),))
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "pos": pdf["pos"].to_numpy(),
-                            "word": key[0], "count": counts})
-
-    return step
-
-
-def running_word_count_stream(line_stream: DataFrame) -> DataFrame:
+def talk_time_changes() -> RunningTotals:
+    """The per-record retract changelog of talk time per ``sid``, from the call file in the
+    ``sql`` layout."""
+    def successes(text: DataFrame) -> DataFrame:
+        return (lines.good_lines(text, "sql").where(F.col("flag") == F.lit("success"))
+                .select("seq", "sid", F.col("duration").alias("amount")))
+
+    return RunningTotals(successes, "sid", lambda records: retract_changelog(
+        records, "sid", "amount", total="total_duration"))
+
+
+def running_word_counts() -> RunningTotals:
     """The count of each word so far at every occurrence; counts never expire."""
-    return explode_words(line_stream).groupBy("word").applyInPandasWithState(
-        _running_count_step(), RUNNING_COUNT_SCHEMA, "count long", "append",
-        GroupStateTimeout.NoTimeout)
+    def occurrences(text: DataFrame) -> DataFrame:
+        return explode_words(text).withColumn("amount", F.lit(1).cast("long"))
+
+    return RunningTotals(occurrences, "word", lambda records: running_aggregate(
+        records, ["word"], ["seq", "pos"], [Running("count", "sum", "amount")]).select(
+        "seq", "pos", "word", "count"))
 
 
 # --- running queries -------------------------------------------------------------

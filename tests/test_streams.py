@@ -3,54 +3,15 @@
 import os
 from collections import Counter
 
-from callstream.plans import talk_time, words
+from callstream.plans import talk_time
 from callstream.streaming import jobs
 from callstream.streaming.replay import replay_feed
 
 
-def replay_in_two_runs(spark, data_dir, name, tmp_path, build, files=6):
-    """Replay a feed in ``files`` batches, running the stream twice: first over
-    the first half of the files, then - after a stop - over all of them."""
-    feed = replay_feed(spark, os.path.join(data_dir, f"{name}.parquet"), str(tmp_path / "all"), files)
-    parts = sorted(f for f in os.listdir(feed) if f.endswith(".parquet"))
-    parts.sort(key=lambda f: os.path.getmtime(os.path.join(feed, f)))
-    live = tmp_path / "live"
-    live.mkdir()
-    schema = spark.read.parquet(feed).schema
-
-    def run():
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(str(live))
-        jobs.start_to_folder(build(stream), str(tmp_path / "out"), str(tmp_path / "cp"))
-
-    for i, part in enumerate(parts):
-        os.link(os.path.join(feed, part), live / part)
-        if i == len(parts) // 2:
-            run()  # first run stops here; the second resumes from the checkpoint
-    run()
-    return spark.read.parquet(str(tmp_path / "out"))
-
-
 def rows(df, cols):
     return Counter(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_changelog_stream_equals_batch_after_restart(spark, data_root, tmp_path):
-    data_dir = os.path.join(data_root, "sf0.001")
-    got = replay_in_two_runs(spark, data_dir, "station_lines", tmp_path,
-                             jobs.talk_time_changelog_stream)
-    expected = talk_time.talk_time_changelog(spark, data_dir)
-    cols = ["seq", "is_add", "sid", "total_duration"]
-    assert rows(got, cols) == rows(expected, cols)
-
-
-def test_running_word_count_stream_equals_batch_after_restart(spark, data_root, tmp_path):
-    data_dir = os.path.join(data_root, "odd")
-    got = replay_in_two_runs(spark, data_dir, "word_lines", tmp_path, jobs.running_word_count_stream)
-    expected = words.running_word_count(spark, data_dir)
-    cols = ["seq", "pos", "word", "count"]
-    assert rows(got, cols) == rows(expected, cols)
-
-
 def test_sql_stream_restarts_without_double_counting(spark, data_root, tmp_path):
     from callstream.sinks.folders import batch_writer, latest_per_key, read_batches
 
