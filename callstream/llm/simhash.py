@@ -23,6 +23,8 @@ from callstream.llm.texts import byte_texts, pieces, saved
 
 #: Rows of 64 fingerprints compared at a time, which bounds a task's memory.
 COMPARED = 1 << 16
+#: Shingles of a text hashed at a time, for texts of any length.
+HASHED = 1 << 16
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -31,15 +33,17 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     words = text.lower().split()
     if not words:
         return 0
-    ends = np.cumsum([len(w) + 1 for w in words])
-    last = min(shingle_words, len(words)) - 1
-    line, starts = b" ".join(words), [0, *ends[:-1].tolist()]
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(line[a:b], 42) for a, b in zip(starts, (ends[last:] - 1).tolist())],
-                      "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    over_half = bits.sum(axis=0, dtype=np.uint32) * 2 > len(hashes)
-    return int(np.packbits(over_half, bitorder="little").view("<u8")[0])
+    line, ends = b" ".join(words), np.cumsum([len(w) + 1 for w in words])
+    stops = ends[min(shingle_words, len(words)) - 1:] - 1
+    starts = np.concatenate([[0], ends[:-1]])
+    ones, digest = np.zeros(64, np.int64), xxhash.xxh64_intdigest
+    for first in range(0, len(stops), HASHED):
+        some = slice(first, first + HASHED)
+        hashes = np.array([digest(line[a:b], 42) for a, b in
+                           zip(starts[some].tolist(), stops[some].tolist())], "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        ones += bits.sum(axis=0, dtype=np.uint32)
+    return int(np.packbits(ones * 2 > len(stops), bitorder="little").view("<u8")[0])
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

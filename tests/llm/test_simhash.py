@@ -67,3 +67,10 @@ def test_groups_of_near_duplicates(spark, odd_docs, no_docs):
     assert {d: r["component_id"] for d, r in got.items()} == closure(links, prints)
     assert {got[d]["component_id"] for d in (0, 1, 2)} == {0}
     assert simhash.near_groups(no_docs).count() == 0
+
+
+def test_long_texts_are_hashed_in_steps(monkeypatch):
+    texts = [b" ".join(b"w%d" % (i * i % 97) for i in range(n)) for n in (1, 2, 3, 9, 10, 11, 400)]
+    want = [simhash.fingerprint(t) for t in texts]
+    monkeypatch.setattr(simhash, "HASHED", 4)
+    assert [simhash.fingerprint(t) for t in texts] == want
