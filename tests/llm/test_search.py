@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from callstream.llm import search
@@ -43,6 +44,18 @@ def test_best_matches_are_exact(spark, odd_docs, monkeypatch, shard_bytes, query
     assert [g[3] for g in got] == pytest.approx([w[3] for w in want], abs=2e-6)
 
 
+def test_only_common_terms_take_a_row_for_all_documents():
+    # forty made-up documents: "the" is in all of them, "fox" in one of twenty
+    docs = np.array([*range(40), 3, 30], "<u4")
+    row = [np.arange(40, dtype="<i8").tobytes(), np.full(40, 5, "<u4").tobytes(), b"the\nfox",
+           np.array([40, 2], "<u4").tobytes(), docs.tobytes(), np.ones(42, "<u4").tobytes()]
+    asked = search.Queries(np.array([50]), [np.array([0, 1])], b"the\nfox", np.array([0.1, 3.0]), 5.0)
+    shard = search.Shard(row, asked, {b"the": 0, b"fox": 1})
+    assert len(shard.common) == 1
+    _, found, _ = next(shard.best(asked.ids, asked.terms, np.zeros(1), 2))
+    assert sorted(found.tolist()) == [3, 30]
+
+
 def test_nothing_to_search(no_docs, odd_docs):
     queries = odd_docs.withColumnRenamed("doc_id", "query_id")
     assert search.top_matches(no_docs, queries).count() == 0
