@@ -7,7 +7,9 @@ import sys
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,13 @@ def word_count(text: Column) -> Column:
 def byte_texts(column: pa.Array) -> list[bytes]:
     """A string column of an Arrow batch as UTF-8; null becomes empty."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
-    return [t or b"" for t in column.cast(kind).to_pylist()]
+    return [t or b"" for t in column.cast(kind).to_numpy(zero_copy_only=False)]
+
+
+def joined(column: pa.Array, bounds: np.ndarray, between: bytes = b"") -> list[bytes]:
+    """Strings laid end to end: those between each two neighbouring bounds."""
+    lists = pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), column.cast(pa.large_binary()))
+    return pc.binary_join(lists, pa.scalar(between, pa.large_binary())).to_pylist()
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str,

@@ -11,7 +11,6 @@ then the token ids.  All numbers are little-endian.
 
 from __future__ import annotations
 
-import re
 import struct
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
@@ -21,12 +20,13 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callstream.llm.eliasfano import Ascending
 from callstream.llm.storage import new_file, open_file
-from callstream.llm.texts import kept, partitions, pieces, saved
+from callstream.llm.texts import joined, kept, partitions, pieces, saved
 from callstream.llm.wordtable import id_pieces, id_type, load_tokenizer
 
 NAME = b"TOKENS1\n"
@@ -38,25 +38,11 @@ REMEMBERED = 1_000_000
 #: Pieces tokenized in one go.
 TOGETHER = 500
 #: Where a single space isn't the start of a word.
-UNCLEAR = re.compile(r" (?:\s|$)")
+UNCLEAR = r" (?:[\s\x0B\x1C-\x1F\x{85}\pZ]|$)"
 
 FILES = "part int, number int, file string, n_docs long, n_ids long"
 
 
-class Numbers(dict):
-    """Numbers things in the order in which they are first asked for; ``new`` holds
-    those that came since it was last emptied."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, thing: str) -> int:
-        self[thing] = number = len(self)
-        self.new.append(thing)
-        return number
-
-
 class RepeatedPieces:
     """Byte-level BPE of texts that mostly repeat the same pieces.
 
@@ -69,7 +55,7 @@ class RepeatedPieces:
 
     def __init__(self, definition: str):
         self.tokenizer, self.kind = load_tokenizer(definition), id_type(definition)
-        self.numbers, self.known = Numbers(), []
+        self.known: dict[str, bytes] = {}
         space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0].encode()
         self.begins = np.array([p.startswith(space) for p in id_pieces(definition)])
 
@@ -86,19 +72,30 @@ class RepeatedPieces:
             cuts = [*starts.tolist(), len(ids)]
             if len(starts) != len(group):
                 raise ValueError("this tokenizer doesn't begin a token at every single space")
-            self.known += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+            self.known.update(zip(group, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The packed token ids of each text."""
+    def ids(self, texts: pa.Array | list[str | None]) -> list[bytes]:
+        """The packed token ids of each text; a null one has none."""
+        if isinstance(texts, list):
+            texts = pa.array(texts, pa.string())
         if len(self.known) > REMEMBERED:
-            self.numbers, self.known = Numbers(), []
-        cut = [[text] if UNCLEAR.search(text) else text.split(" ") for text in texts]
-        heads = self.tokenize([pieces[0] for pieces in cut])
-        rest = [list(map(self.numbers.__getitem__, pieces[1:])) for pieces in cut]
-        self.learn(self.numbers.new)
-        self.numbers.new = []
-        return [head + b"".join(map(self.known.__getitem__, numbers))
-                for head, numbers in zip(heads, rest)]
+            self.known = {}
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, UNCLEAR)
+        cut = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        bounds, found = cut.offsets.to_numpy(), cut.flatten()
+        # the first piece has no space before it
+        heads = self.tokenize(pc.if_else(whole, texts, found.take(cut.offsets[:-1])).to_pylist())
+        later = np.ones(len(found), bool)
+        later[bounds[:-1]] = False
+        coded = found.filter(pa.array(later)).dictionary_encode()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False)
+        self.learn([p for p in pieces if p not in self.known])
+        places = np.empty(len(found), np.int64)
+        places[later] = coded.indices.to_numpy()
+        places[bounds[:-1]] = np.arange(len(pieces), len(pieces) + len(heads))
+        table = pa.array([*map(self.known.__getitem__, pieces), *heads], pa.large_binary())
+        return joined(table.take(pa.array(places)), bounds)
 
 
 def file_bytes(doc_ids: list[int | None], ids: list[bytes], kind: str) -> list[bytes]:
@@ -175,8 +172,8 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
         for batch in pieces(batches, "text", 4 << 20):
             coder = coder or kept(name, lambda: RepeatedPieces(shared.value))
             part = batch.column("part")[0].as_py()
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), coder.ids(texts)):
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(),
+                                     coder.ids(batch.column("text"))):
                 doc_ids.append(doc_id)
                 ids += [found + end]
                 size += len(ids[-1])

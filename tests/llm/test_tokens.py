@@ -4,6 +4,7 @@ from io import BytesIO
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from callstream.llm import tokenfiles, wordtable
@@ -78,6 +79,16 @@ def test_texts_cut_at_spaces_give_the_same_ids(byte_bpe):
     assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_columns_of_texts_are_cut_without_a_loop_over_words(byte_bpe):
+    tokenizer = wordtable.load_tokenizer(byte_bpe)
+    # made-up texts: null, empty, blank, with other white space than the space
+    texts = ["skipped", None, "", " ", "a b a b", "a\u2003b \u00a0c", "x \x85y", "é  ü", "b a\nb a"]
+    for kind in (pa.string(), pa.large_string()):
+        got = tokenfiles.RepeatedPieces(byte_bpe).ids(pa.array(texts, kind)[1:])
+        assert [np.frombuffer(ids, "<u2").tolist() for ids in got] == [
+            tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts[1:]]
+
+
 def test_token_files_round_trip(spark, odd_docs, no_docs, byte_bpe, monkeypatch):
     monkeypatch.setattr(tokenfiles, "FILE_IDS", 50)
     docs = odd_docs.select("doc_id", "text").union(
