@@ -16,21 +16,20 @@ from __future__ import annotations
 
 import json
 import os
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import count
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from callstream.llm.texts import byte_texts, partitions, pieces
+from callstream.llm.texts import byte_texts, joined, partitions, pieces
 
 BLOCK = "_block long, _part int, _check long, _counts binary, _data binary"
 
@@ -52,25 +51,25 @@ def id_type(definition: str) -> str:
     return "<u2" if max(ids) < 1 << 16 else "<u4"
 
 
-def number_words(texts: list[bytes], parts: int) -> tuple[list[np.ndarray], list[list[bytes]]]:
-    """Each text as numbers of its words, and the distinct words by owning part.
+def number_words(texts: pa.Array, parts: int) -> tuple[list[np.ndarray], list[bytes | None]]:
+    """Each text as numbers of its words, and the distinct words by owning part, a
+    line each; None where a part has none.
 
     Words are numbered part by part, so a word's number is its place in the
-    parts' lists laid end to end.
+    parts' lists laid end to end.  White space at either end of a text, or no text,
+    leaves an empty word there, which has no ids.
     """
-    numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
-    codes = []
-    for text in texts:
-        words = text.split()
-        codes.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-    words = list(numbers)
-    owner = np.fromiter(map(crc32, words), np.int64, len(words)) % parts
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    coded = split.flatten().dictionary_encode()
+    words = coded.dictionary
+    owner = np.fromiter(map(crc32, byte_texts(words)), np.int64, len(words)) % parts
     order = np.argsort(owner, kind="stable")
     place = np.empty(len(words), "<u4")
     place[order] = np.arange(len(words))
     bounds = np.searchsorted(owner[order], np.arange(parts + 1))
-    lists = [[words[i] for i in order[a:b]] for a, b in zip(bounds, bounds[1:])]
-    return [place[c] for c in codes], lists
+    lists = joined(words.take(pa.array(order)), bounds, b"\n")
+    return (np.split(place[coded.indices.to_numpy()], split.offsets.to_numpy()[1:-1]),
+            [words if a < b else None for words, a, b in zip(lists, bounds, bounds[1:])])
 
 
 def byte_planes(numbers: np.ndarray) -> bytes:
@@ -101,8 +100,8 @@ def replace_text(docs: DataFrame, definition: str, added: str,
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in pieces(batches, "_text"):
-            texts, words = number_words(byte_texts(batch.column("_text")), parts)
-            check = crc32(b"\n".join(w for part in words for w in part))
+            texts, words = number_words(batch.column("_text"), parts)
+            check = crc32(b"\n".join(part for part in words if part is not None))
             yield batch.column("_place")[0].as_py(), check, batch, texts, words
 
     def as_rows(block: int, part, check: int, counts, data) -> list:
@@ -114,8 +113,8 @@ def replace_text(docs: DataFrame, definition: str, added: str,
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, check, _, _, words in blocks(batches):
-            full = [i for i, part in enumerate(words) if part]
-            data = [b"\n".join(words[i]) for i in full]
+            full = [i for i, part in enumerate(words) if part is not None]
+            data = [words[i] for i in full]
             yield pa.RecordBatch.from_arrays(
                 as_rows(block, full, check, [None] * len(full), data), names)
 
@@ -147,21 +146,33 @@ def replace_text(docs: DataFrame, definition: str, added: str,
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finish, block, check, table = prepare(), None, None, []
         for batch in batches:
-            done, out = [], []
+            done, out, held = [], [], []
+
+            def put_together() -> None:
+                """Turn the held documents' numbers into ids."""
+                nonlocal table, held
+                if held:
+                    table = [pa.concat_arrays(table)]
+                    bounds = np.cumsum([0, *map(len, held)])
+                    out.extend(map(finish, joined(table[0].take(pa.array(np.concatenate(held))), bounds)))
+                    held = []
+
             fields = [batch.column(n).to_pylist() for n in names]
             for i, (of, part, expected, counts, data) in enumerate(zip(*fields)):
                 if of != block:
+                    put_together()
                     block, check, table = of, expected, []
                 if check != expected:
                     raise RuntimeError("the documents came in another order when read again; "
                                        "write them to a table first")
                 if part < parts:
-                    ends = np.cumsum(np.frombuffer(counts, "<u4")).tolist()
-                    table += [data[a:b] for a, b in zip([0, *ends], ends)]
+                    ends = np.cumsum(np.frombuffer(counts, "<u4"), dtype=np.int64)
+                    table.append(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [
+                        None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(data)]))
                 else:
-                    places = np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4")
                     done.append(i)
-                    out.append(finish(b"".join(map(table.__getitem__, places[:, 0].tolist()))))
+                    held.append(np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0])
+            put_together()
             values = zip(*out) if out else [[] for _ in new_fields]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_row").take(pa.array(done, pa.int64())),

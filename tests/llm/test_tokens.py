@@ -39,6 +39,17 @@ def test_word_table_agrees_with_the_tokenizer(odd_docs, no_docs, word_bpe):
     assert wordtable.token_digests(no_docs, word_bpe).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_numbers_of_words_lead_back_to_the_words(parts):
+    texts = ["skipped", None, "", " \n", "one", " two  one\ttwo ", "é\x1cü \u2003 one"]
+    for kind in (pa.string(), pa.large_string()):
+        numbers, lists = wordtable.number_words(pa.array(texts, kind)[1:], parts)
+        words = [w for part in lists if part is not None for w in part.split(b"\n")]
+        assert len(lists) == parts and len(words) == len(set(words))
+        assert [[words[i] for i in n if words[i]] for n in numbers] == [
+            (t or "").encode().split() for t in texts[1:]]
+
+
 def test_encode_and_decode_keep_other_columns(odd_docs, word_bpe):
     encoded = wordtable.encode(odd_docs, word_bpe)
     assert encoded.columns == ["doc_id", "lang", "source", "score", "size", "ids"]
