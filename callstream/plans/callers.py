@@ -99,36 +99,60 @@ def busiest_callers(spark: SparkSession, data_dir: str, places: int = 10) -> Dat
         "window_start", "window_end", "place", "call_out", "calls")
 
 
-def calling_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+def calling_circles(spark: SparkSession, data_dir: str, few: int = 1_000_000) -> DataFrame:
     """How many other numbers each number is in contact with, and the greatest k for
     which it belongs to a circle whose members each have k contacts inside.
 
     Every number starts with its contacts as a guess.  A guess then falls to the
     greatest k for which k contacts have a guess of k or more, until none changes.
     Contacts with equal guesses are counted together first, so the contacts of a hub
-    never meet in one task.
+    never meet in one task.  In a network of more than ``few`` contacts, once the numbers
+    that fell have at most ``few`` together, only those are looked at again that a fall
+    can touch.
     """
-    calls = (only_success(read_table(spark, data_dir, "station_logs"))
-             .where("call_out <> call_in").select("call_out", "call_in").distinct())
-    contacts = written_down(calls.union(calls.select("call_in", "call_out")).distinct()
-                            .toDF("number", "other"), "contacts")
-    cores = written_down(contacts.groupBy("number").agg(F.count(F.lit(1)).alias("contacts"))
-                         .withColumn("core", F.col("contacts")), "cores")
-    falling = Window.partitionBy("number").orderBy(F.desc("guess"))
-
-    def fall(cores: DataFrame) -> DataFrame:
-        others = cores.select(F.col("number").alias("other"), F.col("core").alias("other_core"))
-        counted = (contacts.join(others, "other").join(cores, "number")
-                   .groupBy("number", "contacts", F.least("core", "other_core").alias("guess"))
-                   .agg(F.count(F.lit(1)).alias("n")))
-        return (counted.withColumn("above", F.sum("n").over(falling)).groupBy("number", "contacts")
+    calls = only_success(read_table(spark, data_dir, "station_logs")).where("call_out <> call_in")
+    pairs = written_down(calls.select(F.least("call_out", "call_in").alias("a"),
+                                      F.greatest("call_out", "call_in").alias("b")).distinct(), "pairs")
+    # short ids stand for the numbers until the end
+    numbers = written_down(pairs.select(F.explode(F.array("a", "b")).alias("number"))
+                           .groupBy("number").agg(F.count(F.lit(1)).alias("contacts"))
+                           .withColumn("id", F.monotonically_increasing_id()), "numbers")
+    links = (pairs.join(numbers.select(F.col("number").alias("a"), F.col("id").alias("one")), "a")
+             .join(numbers.select(F.col("number").alias("b"), F.col("id").alias("two")), "b"))
+    contacts = written_down(links.select(F.explode(F.array(
+        F.struct(F.col("one").alias("id"), F.col("two").alias("other")),
+        F.struct(F.col("two").alias("id"), F.col("one").alias("other")))).alias("link"))
+        .select("link.*"), "contacts")
+    falling = Window.partitionBy("id").orderBy(F.desc("guess"))
+
+    def fall(cores: DataFrame, links: DataFrame = contacts) -> DataFrame:
+        counted = (links.join(cores.select(F.col("id").alias("other"), F.col("core").alias("guess")),
+                              "other").groupBy("id", "guess").agg(F.count(F.lit(1)).alias("n")))
+        return (counted.withColumn("above", F.sum("n").over(falling)).groupBy("id")
                 .agg(F.max(F.least("guess", "above")).alias("core")))
 
-    before, total = None, cores.agg(F.sum("core")).first()[0]
-    while total != before:
+    def touched(cores: DataFrame) -> DataFrame:
+        """The contacts of numbers with a contact that fell past their own guess."""
+        fell = cores.where("core < was").select(F.col("id").alias("other"), F.col("core").alias("low"),
+                                                F.col("was").alias("high"))
+        near = contacts.join(F.broadcast(fell), "other").select("id", "low", "high")
+        met = cores.join(F.broadcast(near), "id").where("low < core and core <= high").select("id")
+        return contacts.join(F.broadcast(met), "id", "left_semi")
+
+    cores = numbers.select("id", "contacts", F.col("contacts").alias("core"))
+    every = reach = total = cores.agg(F.sum("core")).first()[0]
+    before = None
+    while every and every <= few and total != before:
         cores = written_down(fall(fall(cores)), "cores")
         before, total = total, cores.agg(F.sum("core")).first()[0]
-    return cores
+    while every and every > few and reach:
+        lower = F.broadcast(fall(cores, touched(cores))) if reach <= few else fall(cores)
+        cores = written_down(
+            cores.join(lower.withColumnRenamed("core", "lower"), "id", "left").select(
+                "id", "contacts", F.coalesce("lower", "core").alias("core"), F.col("core").alias("was")),
+            "cores")
+        reach = cores.where("core < was").agg(F.sum("contacts")).first()[0]
+    return numbers.join(cores.select("id", "core"), "id").select("number", "contacts", "core")
 
 
 def common_routes(spark: SparkSession, data_dir: str, range_ms: int = RANGE_MS,

@@ -84,13 +84,8 @@ def test_ranges_of_any_width_give_what_one_scan_gives(spark, tmp_path, job, loop
     assert len(want) > 15 and sorted(map(tuple, found.collect())) == want
 
 
-def test_circles_are_those_left_by_peeling(spark, tmp_path):
-    # made-up numbers: a circle of six that all call each other, a hub, a chain and a pair
-    pairs = [(f"c{i}", f"c{j}") for i in range(6) for j in range(i)]
-    pairs += [("hub", f"x{i}") for i in range(60)] + [("hub", "c0"), ("hub", "c1")]
-    pairs += [(f"n{i}", f"n{i + 1}") for i in range(30)] + [("p", "q"), ("q", "p"), ("p", "p")]
-    rows = [("s", a, b, 0, "success", 1) for a, b in pairs] + [("s", "p", "r", 0, "fail", 1),
-                                                              ("s", None, "r", 0, "success", 1)]
+def peeled(pairs):
+    """The contacts of each number, and its core, found by taking away the least connected first."""
     near = defaultdict(set)
     for a, b in pairs:
         if a != b:
@@ -102,12 +97,35 @@ def test_circles_are_those_left_by_peeling(spark, tmp_path):
         level = core[number] = max(level, left.pop(number))
         for other in near[number] & left.keys():
             left[other] -= 1
+    return near, core
+
+
+def test_circles_are_those_left_by_peeling(spark, tmp_path):
+    # made-up numbers: a circle of six that all call each other, a hub, a chain and a pair
+    pairs = [(f"c{i}", f"c{j}") for i in range(6) for j in range(i)]
+    pairs += [("hub", f"x{i}") for i in range(60)] + [("hub", "c0"), ("hub", "c1")]
+    pairs += [(f"n{i}", f"n{i + 1}") for i in range(30)] + [("p", "q"), ("q", "p"), ("p", "p")]
+    rows = [("s", a, b, 0, "success", 1) for a, b in pairs] + [("s", "p", "r", 0, "fail", 1),
+                                                              ("s", None, "r", 0, "success", 1)]
+    near, core = peeled(pairs)
     found = callers.calling_circles(spark, table(spark, tmp_path, rows)).collect()
     assert {r.number: (r.contacts, r.core) for r in found} == {
         n: (len(near[n]), core[n]) for n in near}
     assert core["c0"] == 5 and core["hub"] == 2 and core["n3"] == 1
 
 
+@pytest.mark.parametrize("few", [12, 1000])
+def test_circles_are_the_same_when_only_touched_numbers_are_looked_at_again(spark, tmp_path, few):
+    # made-up numbers: a circle of five, a hub, and a chain that falls from its end
+    pairs = [(f"c{i}", f"c{j}") for i in range(5) for j in range(i)]
+    pairs += [("c0", f"x{i}") for i in range(20)] + [(f"n{i}", f"n{i + 1}") for i in range(6)]
+    near, core = peeled([*pairs, ("n0", "c1"), ("n0", "c2")])
+    rows = [("s", a, b, 0, "success", 1) for a, b in [*pairs, ("n0", "c1"), ("n0", "c2")]]
+    found = callers.calling_circles(spark, table(spark, tmp_path, rows), few).collect()
+    assert len(found) == len(near) and set(core.values()) == {1, 2, 4}
+    assert {r.number: (r.contacts, r.core) for r in found} == {n: (len(near[n]), core[n]) for n in near}
+
+
 def test_common_routes_are_all_that_enough_callers_took(spark, tmp_path):
     pick = random.Random(5)
     rows = [(pick.choice("wwxyz"), f"caller{i % 12}", "x", pick.randrange(60), "fail", 0)
